@@ -548,3 +548,12 @@ def who_bronze_dedup(spark: SparkSession, data_dir: str, run_date: dt.date | str
     return monitors.first_deliveries(
         spark, stream, audits.who_data_columns(stream), f"{area}/bronze", f"{area}/_checkpoint", stamp=stamp
     )
+
+
+def gold_health_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide gold panel of the selected indicators, rebuilt as a stored table."""
+    layout = new_layout(spark, "gold-wide")
+    spec = layout.gold_health_indicators
+    replace_table(spark, spec, wide_panel(spark, data_dir))
+    register_table(spark, layout.database, spec)
+    return read_table(spark, spec)

@@ -234,3 +234,29 @@ def table_row_counts(spark: SparkSession, layout: Layout, schemas: dict[str, T.S
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def landing_to_silver_by_file(
+    spark: SparkSession,
+    landing: DataFrame,
+    checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame],
+    target: TableSpec,
+    database: str | None = None,
+) -> dict:
+    """Keep a silver table current landing file by landing file.
+
+    ``landing`` should stream one file per micro-batch (``max_files_per_trigger=1``),
+    oldest first. Each batch is cleaned on its own and replaces, in ``target``,
+    every key it carries (replace-keys upsert): a later file wins its keys, and
+    keys it lacks keep their earlier rows.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.sparkSession, target, transform(batch), replace_keys=True)
+
+    summary = stream_upsert(landing, checkpoint, handle)
+    create_if_absent(spark, target)
+    if database:
+        register_table(spark, database, target)
+    return summary
