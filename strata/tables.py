@@ -95,13 +95,13 @@ def register_table(
         parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in spec.partition_by)})" if spec.partition_by else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet{parts} LOCATION '{spec.path}'")
     else:
-        known = {c.name for c in spark.catalog.listColumns(spec.name, database)}
+        known = {c.name for c in spark.catalog.listColumns(f"{database}.{spec.name}")}
         added = [f for f in schema.fields if f.name not in known]
         if added:
             spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({_ddl(T.StructType(added))})")
     # Tables written by a streaming sink list their files from the sink's log
     # and are not tracked as partitioned in the catalog.
-    columns = spark.catalog.listColumns(spec.name, database)
+    columns = spark.catalog.listColumns(f"{database}.{spec.name}")
     if any(c.isPartition for c in columns):
         spark.catalog.recoverPartitions(f"{database}.{spec.name}")
     spark.catalog.refreshTable(f"{database}.{spec.name}")

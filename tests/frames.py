@@ -28,16 +28,27 @@ def _norm(v):
     return v
 
 
+def _exact_part(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, "")
+    if isinstance(v, tuple):
+        return (2, tuple(_exact_part(x) for x in v))
+    return (3, repr(v))
+
+
+def _float_part(v):
+    if isinstance(v, float):
+        return (v,)
+    if isinstance(v, tuple):
+        return tuple(x for p in v for x in _float_part(p))
+    return ()
+
+
 def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.5g}"))
-        else:
-            out.append((2, repr(v)))
-    return tuple(out)
+    """Exact fields first, then floats at full precision: close values never swap places across sides."""
+    return (tuple(_exact_part(v) for v in row), tuple(x for v in row for x in _float_part(v)))
 
 
 def _close(a, b, rel: float) -> bool:
