@@ -318,14 +318,6 @@ _WHO_COLS = ", ".join(WHO_DATA_COLUMNS)
 
 WHO_EXACT_DUPLICATE_LINES_SQL = f"SELECT {_WHO_COLS}, landing_file, count(*) AS copies FROM gho_rows GROUP BY {_WHO_COLS}, landing_file HAVING count(*) > 1"
 
-# A CSV round trip reads empty text back as NULL.
-WHO_CSV_FILES_TO_BRONZE_SQL = "SELECT " + ", ".join(
-    c if c in ("Low", "High", "StdErr", "StdDev") else f"NULLIF(CAST({c} AS VARCHAR), '') AS {c}" for c in WHO_DATA_COLUMNS
-) + ", current_date AS ingestion_date FROM gho_rows"
-WDI_CSV_FILES_TO_BRONZE_SQL = "SELECT " + ", ".join(
-    f"NULLIF({c}, '') AS {c}" for c in ("Country_Name", "Country_ISO3", "Year", "Indicator_Name", "Indicator_Code", "Value")
-) + ", current_date AS ingestion_date FROM wdi_rows"
-
 ENTITY_NAME_CONFLICTS_SQL = f"""WITH m AS (
   SELECT TRY_CAST(e.key AS BIGINT) AS entity_id, e.value.name AS name, e.value.code AS code
   FROM (SELECT unnest(map_entries(json_transform(entityKey, {ENTITY_TYPE}))) AS e FROM overdose_documents
@@ -424,19 +416,6 @@ WHO_YEAR_RANGE_FILL_SQL = f"WITH c AS ({_who_clean(years='span')}) SELECT Indica
 _FALLBACK_VALUE = f"(CASE WHEN Numeric IS NOT NULL THEN {_float0('Numeric')} ELSE {_float0('Display_Value')} END)"
 WHO_DISPLAY_VALUE_FALLBACK_SQL = f"WITH c AS ({_who_clean(value=_FALLBACK_VALUE)}) SELECT Indicator, Country, Year, Value FROM c"
 
-WHO_SILVER_BY_ARRIVAL_SQL = f"""WITH c AS ({WHO_CLEAN}),
-f AS (SELECT *, dense_rank() OVER (ORDER BY landed_at, landing_file) AS file_rank FROM c),
-m AS (SELECT *, max(file_rank) OVER (PARTITION BY Indicator, Year, Country) AS last_rank FROM f)
-SELECT Indicator, Country, Year, Value FROM m
-WHERE Country IS NULL OR Indicator IS NULL OR Year IS NULL OR file_rank = last_rank"""
-
-OVERDOSES_SILVER_BY_ARRIVAL_SQL = f"""WITH {CELL_CTES}, {_deaths_ctes('landing_file')},
-f AS (SELECT d.*, dense_rank() OVER (ORDER BY a.landed_at, d.landing_file) AS file_rank
-      FROM deaths d JOIN (SELECT landing_file, max(landed_at) AS landed_at FROM overdose_documents GROUP BY 1) a USING (landing_file)),
-m AS (SELECT *, max(file_rank) OVER (PARTITION BY Year, Country_Code) AS last_rank FROM f)
-SELECT Country_Name, Country_Code, Year, {DEATHS_LIST} FROM m WHERE Country_Code IS NULL OR Year IS NULL OR file_rank = last_rank"""
-
-
 def _gold_as_of(cond: str, tag: str) -> str:
     """Common table expressions of the gold rows built from landing rows meeting ``cond``."""
     return f"""gho_{tag} AS (SELECT * FROM gho_rows WHERE {cond}),
@@ -472,14 +451,28 @@ merged AS (
 SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM bad)
 UNION ALL SELECT * FROM gold_early WHERE EXISTS (SELECT 1 FROM bad)"""
 
+_UTC_DAY = "CAST(timezone('UTC', landed_at) AS DATE)"
+
+ARRIVALS_BY_DAY_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, {_UTC_DAY} AS day, count(DISTINCT landing_file) AS files, count(*) AS rows FROM {table} GROUP BY 2"
+    for feed, table in (("who", "gho_rows"), ("wdi", "wdi_rows"), ("overdoses", "overdose_documents"))
+)
+
+WHO_RESENT_KEYS_BY_DAY_SQL = f"""WITH r AS (
+  SELECT *, dense_rank() OVER (ORDER BY landed_at, landing_file) AS file_rank FROM gho_rows
+  WHERE GHO_CODE IS NULL OR NOT starts_with(GHO_CODE, '#')
+), k AS (SELECT *, min(file_rank) OVER (PARTITION BY {_WHO_KEY}) AS first_rank FROM r)
+SELECT {_UTC_DAY} AS day, count(*) AS rows, count(*) FILTER (WHERE file_rank = first_rank) AS new_rows,
+       count(*) FILTER (WHERE file_rank <> first_rank) AS resent_rows
+FROM k GROUP BY 1"""
+
+WHO_BRONZE_DEDUP_SQL = f"""SELECT {_WHO_COLS}, landing_file, landed_at, current_date AS ingestion_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_WHO_COLS} ORDER BY landed_at, landing_file) AS rn FROM gho_rows) WHERE rn = 1"""
+
 REFERENCE_SQL: dict[str, str] = {
     "who_to_bronze": WHO_TO_BRONZE_SQL,
     "wdi_to_bronze": WDI_TO_BRONZE_SQL,
     "overdoses_to_bronze": OVERDOSES_TO_BRONZE_SQL,
-    "bronze_restart": WHO_TO_BRONZE_SQL,
-    "capped_who_bronze": WHO_TO_BRONZE_SQL,
-    "who_csv_files_to_bronze": WHO_CSV_FILES_TO_BRONZE_SQL,
-    "wdi_csv_files_to_bronze": WDI_CSV_FILES_TO_BRONZE_SQL,
     "who_to_silver": WHO_TO_SILVER_SQL,
     "wdi_to_silver": WDI_TO_SILVER_SQL,
     "health_indicators_silver": HEALTH_INDICATORS_SILVER_SQL,
@@ -522,10 +515,11 @@ REFERENCE_SQL: dict[str, str] = {
     "silver_vs_prior_diff": SILVER_VS_PRIOR_DIFF_SQL,
     "gold_join_coverage": GOLD_JOIN_COVERAGE_SQL,
     "landing_quarantine": LANDING_QUARANTINE_SQL,
+    "arrivals_by_day": ARRIVALS_BY_DAY_SQL,
+    "who_resent_keys_by_day": WHO_RESENT_KEYS_BY_DAY_SQL,
+    "who_bronze_dedup": WHO_BRONZE_DEDUP_SQL,
     "prior_panel_refresh": PRIOR_PANEL_REFRESH_SQL,
     "prior_panel_refresh_evolve": PRIOR_PANEL_REFRESH_EVOLVE_SQL,
     "who_year_range_fill": WHO_YEAR_RANGE_FILL_SQL,
     "who_display_value_fallback": WHO_DISPLAY_VALUE_FALLBACK_SQL,
-    "who_silver_by_arrival": WHO_SILVER_BY_ARRIVAL_SQL,
-    "overdoses_silver_by_arrival": OVERDOSES_SILVER_BY_ARRIVAL_SQL,
 }

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +58,27 @@ def create_if_absent(spark: SparkSession, spec: TableSpec) -> None:
     writer.parquet(spec.path)
 
 
+def _stored(spark: SparkSession, spec: TableSpec) -> DataFrame | None:
+    """The stored files as a frame, or None while the table holds no data file."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(spec.path)
+    except AnalysisException:
+        return None
+
+
 def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """The table's current rows, columns in declared order, then any added by schema evolution.
 
     Files written by a streaming sink are read through the sink's commit log, so
     only committed files are seen.
     """
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(spec.path)
-    except AnalysisException:
+    df = _stored(spark, spec)
+    if df is None:
         return spark.createDataFrame([], spec.schema)
+    return _aligned(df, spec)
+
+
+def _aligned(df: DataFrame, spec: TableSpec) -> DataFrame:
     declared = {f.name: f.dataType for f in spec.schema.fields}
     cols = []
     for name, dtype in declared.items():
@@ -151,23 +163,37 @@ def upsert(
     if not spec.keys:
         raise ValueError(f"table {spec.name} has no merge keys")
     create_if_absent(spark, spec)
-    target = read_table(spark, spec)
-    by_partition = bool(spec.partition_by) and all(p in spec.keys for p in spec.partition_by)
-    if by_partition:
-        values = _touched(source, spec)
-        if not values:
-            return
-        target = target.where(_partition_filter(values, spec))
-    if replace_keys:
-        merged = replace_keys_rows(target, source, spec.keys, evolve=evolve)
-    else:
-        merged = merge_rows(target, source, spec.keys, evolve=evolve)
-    if by_partition:
-        _write(merged, spec, dynamic=True)
-    else:
-        # The result reads the table it replaces: cut the lineage into the
-        # session's reliable checkpoint folder before overwriting the path.
-        _write(merged.checkpoint(eager=True), spec, dynamic=False)
+    stored = _stored(spark, spec)
+    if stored is None or stored.isEmpty():
+        # Nothing stored yet: every source row is an insert.
+        extra = [c for c in source.columns if c not in spec.columns]
+        if extra and not evolve:
+            raise ValueError(f"source columns {extra} are not in table {spec.name}")
+        target = spark.createDataFrame([], spec.schema)
+        aligned = target.unionByName(source.select(*[F.col(f"`{c}`") for c in source.columns]), allowMissingColumns=True)
+        _write(aligned, spec, dynamic=bool(spec.partition_by))
+        return
+    target = _aligned(stored, spec)
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        by_partition = bool(spec.partition_by) and all(p in spec.keys for p in spec.partition_by)
+        if by_partition:
+            values = _touched(source, spec)
+            if not values:
+                return
+            target = target.where(_partition_filter(values, spec))
+        if replace_keys:
+            merged = replace_keys_rows(target, source, spec.keys, evolve=evolve)
+        else:
+            merged = merge_rows(target, source, spec.keys, evolve=evolve)
+        if by_partition:
+            _write(merged, spec, dynamic=True)
+        else:
+            # The result reads the table it replaces: cut the lineage into the
+            # session's reliable checkpoint folder before overwriting the path.
+            _write(merged.checkpoint(eager=True), spec, dynamic=False)
+    finally:
+        source.unpersist()
 
 
 def replace_table(spark: SparkSession, spec: TableSpec, df: DataFrame) -> None:

@@ -13,10 +13,6 @@ TABLES = ("gho_rows", "wdi_rows", "overdose_documents", "health_indicators_prior
 # Jobs whose names differ from their result's name.
 JOB_NAMES = {"refresh_all": "refresh_all_job", "table_row_counts": "table_row_counts_job", "overdoses_to_silver": "overdoses_to_silver_job"}
 
-# Streaming jobs that read landing files built from the tables are checked beside those builders.
-FILE_BUILT = {"bronze_restart", "capped_who_bronze", "who_csv_files_to_bronze", "wdi_csv_files_to_bronze",
-              "who_silver_by_arrival", "overdoses_silver_by_arrival"}
-
 
 def _duck(folder):
     con = duckdb.connect()
@@ -34,7 +30,7 @@ def folder(request, data_root):
     return path
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs_sql.REFERENCE_SQL) - FILE_BUILT))
+@pytest.mark.parametrize("name", sorted(jobs_sql.REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, folder, name):
     job = getattr(jobs, JOB_NAMES.get(name, name))
     got = job(spark, folder).collect()
