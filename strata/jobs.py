@@ -27,7 +27,6 @@ from strata.plans.lakehouse import (
     landing_to_bronze,
     overdoses_to_silver,
     refresh_all,
-    silver_to_gold,
     table_row_counts,
 )
 from strata.sources.files import landing_stream

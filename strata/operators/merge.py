@@ -102,7 +102,9 @@ def merge_rows(
             for c in cols
         ]
     )
-    inserted = s.join(t, on=_key_cond(keys), how="left_anti").select(
+    # Only key existence matters here: distinct keys collapse a hot key on the map side.
+    t_keys = target.select(*[_q(k) for k in keys]).distinct().alias("_t")
+    inserted = s.join(t_keys, on=_key_cond(keys), how="left_anti").select(
         *[(_q(c, "_s") if c in src_cols else F.lit(None).cast(target.schema[c].dataType)).alias(c) for c in cols]
     )
     return kept_or_updated.unionByName(inserted)
@@ -117,7 +119,7 @@ def replace_keys_rows(
     row is added. A target row with a NULL key part never matches and stays.
     """
     cols = _aligned_columns(target, source, keys, evolve)
-    s_keys = source.select(*[_q(k) for k in keys]).alias("_s")
+    s_keys = source.select(*[_q(k) for k in keys]).distinct().alias("_s")
     kept = target.alias("_t").join(s_keys, on=_key_cond(keys), how="left_anti")
     return kept.unionByName(source.select(*[_q(c) for c in source.columns]), allowMissingColumns=True).select(
         *[_q(c) for c in cols]

@@ -14,9 +14,6 @@ from strata.functions.values import is_number, lenient_long
 from strata.operators.nested import explode_map
 from strata.plans import health
 
-WHO_DATA_COLUMNS_END = "Comments"
-
-
 def who_data_columns(gho: DataFrame) -> list[str]:
     """The export's own columns, without the landing file and arrival time."""
     return [c for c in gho.columns if c not in ("landing_file", "landed_at", "ingestion_date")]

@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -54,17 +56,31 @@ def append_to_table(
     return run_available(writer, checkpoint, query_name, path)
 
 
+def _applied(spark, folder: str, batch_id: int) -> bool:
+    try:
+        done = spark.read.parquet(folder)
+    except AnalysisException:
+        return False
+    return not done.where(F.col("batch_id") == batch_id).isEmpty()
+
+
 def stream_upsert(stream: DataFrame, checkpoint: str, handler: BatchHandler, query_name: str | None = None) -> dict:
     """Hand each micro-batch, as a static frame with its batch id, to ``handler``.
 
     Use the batch frame's own ``sparkSession`` inside the handler. Empty batches
-    are skipped.
+    are skipped. After the handler succeeds, the batch id is recorded beside
+    the checkpoint; a batch that the stream replays after a failure (when the
+    handler had finished but the checkpoint had not committed) is skipped, so
+    it is not merged twice.
     """
+    applied = f"{checkpoint.rstrip('/')}/applied_batches"
 
     def _each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        session = batch.sparkSession
+        if batch.isEmpty() or _applied(session, applied, batch_id):
             return
         handler(batch, batch_id)
+        session.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(applied)
 
     writer = stream.writeStream.foreachBatch(_each)
     return run_available(writer, checkpoint, query_name)

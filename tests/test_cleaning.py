@@ -1,7 +1,6 @@
 """Cleaning rules on small hand-made rows, including the odd cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.operators import ColumnNameCollision, fix_column_name, normalize_columns
 from strata.plans import health

@@ -2,8 +2,6 @@
 
 import json
 
-import pytest
-
 from strata.plans import health
 from strata.plans.audits import entity_name_conflicts, overdose_document_problems, overdose_stale_revisions
 

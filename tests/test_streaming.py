@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans.lakehouse import Layout, indicators_to_silver, landing_to_bronze
@@ -119,3 +118,22 @@ def test_silver_from_bronze_stream(spark, scratch):
     s = indicators_to_silver(spark, layout, "who", bronze_schema)
     assert s["batches"] == 0 and read_table(spark, layout.health_indicators).count() == 2
     assert [tuple(r) for r in read_table(spark, layout.descriptions).collect()] == [("I", "d1")]
+
+
+def test_replayed_batch_is_not_applied_twice(spark, scratch):
+    import os
+
+    from strata.streaming.ingest import stream_upsert
+
+    folder = f"{scratch}/landing"
+    _land(spark, folder, "f1", [("A", "X", "1")], 1)
+    calls = []
+    checkpoint = f"{scratch}/ck"
+    stream_upsert(landing_stream(spark, folder, LANDING), checkpoint, lambda b, i: calls.append(i))
+    # Lose the commit of batch 0, as a crash after the handler but before the commit would.
+    commits = f"{checkpoint.replace('file:', '')}/commits"
+    for name in ("0", ".0.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    stream_upsert(landing_stream(spark, folder, LANDING), checkpoint, lambda b, i: calls.append(i))
+    assert calls == [0]
