@@ -464,8 +464,8 @@ def _prior_refresh(spark: SparkSession, data_dir: str, evolve: bool) -> DataFram
         .unionByName(health.clean_world_bank(landing_table(spark, data_dir, "wdi")).select(*cols))
     )
     upsert(spark, spec, source, evolve=evolve, replace_keys=True)
-    register_table(spark, layout.database, spec, read_table(spark, spec).schema)
-    return read_table(spark, spec)
+    register_table(spark, layout.database, spec, read_table(spark, spec, merge_schema=evolve).schema)
+    return read_table(spark, spec, merge_schema=evolve)
 
 
 def prior_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,3 +556,13 @@ def gold_health_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(spark, spec, wide_panel(spark, data_dir))
     register_table(spark, layout.database, spec)
     return read_table(spark, spec)
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country codes carried under more than one name across the three feeds."""
+    return audits.country_name_variants(*[landing_table(spark, data_dir, f) for f in ("who", "wdi", "overdoses")])
+
+
+def country_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country code, the feeds that carry it and whether it can reach the gold join."""
+    return audits.country_feed_coverage(*[landing_table(spark, data_dir, f) for f in ("who", "wdi", "overdoses")])

@@ -469,6 +469,23 @@ FROM k GROUP BY 1"""
 WHO_BRONZE_DEDUP_SQL = f"""SELECT {_WHO_COLS}, landing_file, landed_at, current_date AS ingestion_date FROM (
   SELECT *, row_number() OVER (PARTITION BY {_WHO_COLS} ORDER BY landed_at, landing_file) AS rn FROM gho_rows) WHERE rn = 1"""
 
+_COUNTRY_PAIRS = f"""pairs AS (
+  SELECT 'who' AS feed, COUNTRY_CODE AS code, COUNTRY_DISPLAY AS name FROM gho_rows
+  UNION ALL SELECT 'wdi', Country_ISO3, Country_Name FROM wdi_rows
+  UNION ALL SELECT 'overdoses', e.value.code, e.value.name
+  FROM (SELECT unnest(map_entries(json_transform(entityKey, {ENTITY_TYPE}))) AS e FROM overdose_documents
+        WHERE json_valid(entityKey) AND json_type(entityKey) = 'OBJECT')
+), kept AS (SELECT * FROM pairs WHERE code IS NOT NULL AND NOT starts_with(code, '#'))"""
+
+COUNTRY_NAME_VARIANTS_SQL = f"""WITH {_COUNTRY_PAIRS}
+SELECT code AS Country_Code, list_sort(list_distinct(list(name))) AS names, list_sort(list_distinct(list(feed))) AS feeds
+FROM kept WHERE name IS NOT NULL GROUP BY code HAVING count(DISTINCT name) > 1"""
+
+COUNTRY_FEED_COVERAGE_SQL = f"""WITH {_COUNTRY_PAIRS}, c AS (
+  SELECT code AS Country_Code, bool_or(feed = 'who') AS in_who, bool_or(feed = 'wdi') AS in_wdi,
+         bool_or(feed = 'overdoses') AS in_overdoses FROM kept GROUP BY code)
+SELECT *, (in_who OR in_wdi) AND in_overdoses AS reaches_gold FROM c"""
+
 REFERENCE_SQL: dict[str, str] = {
     "who_to_bronze": WHO_TO_BRONZE_SQL,
     "wdi_to_bronze": WDI_TO_BRONZE_SQL,
@@ -518,6 +535,8 @@ REFERENCE_SQL: dict[str, str] = {
     "arrivals_by_day": ARRIVALS_BY_DAY_SQL,
     "who_resent_keys_by_day": WHO_RESENT_KEYS_BY_DAY_SQL,
     "who_bronze_dedup": WHO_BRONZE_DEDUP_SQL,
+    "country_name_variants": COUNTRY_NAME_VARIANTS_SQL,
+    "country_feed_coverage": COUNTRY_FEED_COVERAGE_SQL,
     "prior_panel_refresh": PRIOR_PANEL_REFRESH_SQL,
     "prior_panel_refresh_evolve": PRIOR_PANEL_REFRESH_EVOLVE_SQL,
     "who_year_range_fill": WHO_YEAR_RANGE_FILL_SQL,

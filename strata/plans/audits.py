@@ -259,3 +259,37 @@ def landing_quarantine(gho: DataFrame, wdi: DataFrame) -> DataFrame:
         F.col("Value").alias("Value_text"),
     )
     return who.unionByName(dev)
+
+
+def _country_pairs(gho: DataFrame, wdi: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(feed, code, name)`` of every country mention in the three feeds, tag rows and NULL codes left out."""
+    who = gho.select(F.lit("who").alias("feed"), F.col("COUNTRY_CODE").alias("code"), F.col("COUNTRY_DISPLAY").alias("name"))
+    dev = wdi.select(F.lit("wdi").alias("feed"), F.col("Country_ISO3").alias("code"), F.col("Country_Name").alias("name"))
+    ents = entity_mentions(docs).select(F.lit("overdoses").alias("feed"), "code", "name")
+    rows = who.unionByName(dev).unionByName(ents)
+    return rows.where(F.col("code").isNotNull() & _not_tag(F.col("code")))
+
+
+def country_name_variants(gho: DataFrame, wdi: DataFrame, docs: DataFrame) -> DataFrame:
+    """Country codes carried under more than one name across the feeds.
+
+    The joined gold table names countries instead of coding them, so a code
+    spelled two ways splits one country over two names.
+    """
+    pairs = _country_pairs(gho, wdi, docs).where(F.col("name").isNotNull()).distinct()
+    out = pairs.groupBy(F.col("code").alias("Country_Code")).agg(
+        F.array_sort(F.collect_set("name")).alias("names"),
+        F.array_sort(F.collect_set("feed")).alias("feeds"),
+    )
+    return out.where(F.size("names") > 1)
+
+
+def country_feed_coverage(gho: DataFrame, wdi: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per country code: which feeds carry it. Only codes carried by an indicator feed and the deaths feed can reach gold."""
+    pairs = _country_pairs(gho, wdi, docs).select("feed", "code").distinct()
+    out = pairs.groupBy(F.col("code").alias("Country_Code")).agg(
+        *[F.max(F.col("feed") == F.lit(f)).alias(f"in_{f}") for f in ("who", "wdi", "overdoses")]
+    )
+    return out.withColumn(
+        "reaches_gold", (F.col("in_who") | F.col("in_wdi")) & F.col("in_overdoses")
+    )

@@ -58,21 +58,29 @@ def create_if_absent(spark: SparkSession, spec: TableSpec) -> None:
     writer.parquet(spec.path)
 
 
-def _stored(spark: SparkSession, spec: TableSpec) -> DataFrame | None:
-    """The stored files as a frame, or None while the table holds no data file."""
+def _stored(spark: SparkSession, spec: TableSpec, merge_schema: bool = False) -> DataFrame | None:
+    """The stored files as a frame, or None while the table holds no data file.
+
+    By default the declared schema is used, so no file footer is read to plan
+    the scan; ``merge_schema`` instead unites the schemas of all files, which
+    finds columns added by schema evolution.
+    """
     try:
-        return spark.read.option("mergeSchema", "true").parquet(spec.path)
+        if merge_schema:
+            return spark.read.option("mergeSchema", "true").parquet(spec.path)
+        return spark.read.schema(spec.schema).parquet(spec.path)
     except AnalysisException:
         return None
 
 
-def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+def read_table(spark: SparkSession, spec: TableSpec, merge_schema: bool = False) -> DataFrame:
     """The table's current rows, columns in declared order, then any added by schema evolution.
 
     Files written by a streaming sink are read through the sink's commit log, so
-    only committed files are seen.
+    only committed files are seen. Pass ``merge_schema`` to see columns that an
+    evolving upsert added beyond the declared schema.
     """
-    df = _stored(spark, spec)
+    df = _stored(spark, spec, merge_schema)
     if df is None:
         return spark.createDataFrame([], spec.schema)
     return _aligned(df, spec)
@@ -163,7 +171,7 @@ def upsert(
     if not spec.keys:
         raise ValueError(f"table {spec.name} has no merge keys")
     create_if_absent(spark, spec)
-    stored = _stored(spark, spec)
+    stored = _stored(spark, spec, merge_schema=evolve)
     if stored is None or stored.isEmpty():
         # Nothing stored yet: every source row is an insert.
         extra = [c for c in source.columns if c not in spec.columns]

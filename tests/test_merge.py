@@ -124,5 +124,6 @@ def test_unpartitioned_upsert_and_evolution(spark, scratch):
     with pytest.raises(ValueError):
         upsert(spark, spec, wider)
     upsert(spark, spec, wider, evolve=True)
-    got = sorted(tuple(r) for r in read_table(spark, spec).collect())
+    assert read_table(spark, spec).columns == ["k", "v"]
+    got = sorted(tuple(r) for r in read_table(spark, spec, merge_schema=True).collect())
     assert got == [("a", 9, "x"), ("b", 2, None), ("c", 3, "y")]
