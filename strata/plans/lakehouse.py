@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from strata.operators.columns import normalize_columns, stamp_ingestion_date
 from strata.plans import health
-from strata.sources.files import table_stream
+from strata.sources.files import csv_stream, json_stream, table_stream
 from strata.streaming.ingest import append_to_table, fan_out, stream_upsert
 from strata.tables import TableSpec, create_if_absent, read_table, register_table, replace_table, upsert
 
@@ -260,3 +260,28 @@ def landing_to_silver_by_file(
     if database:
         register_table(spark, database, target)
     return summary
+
+
+# Declared schema of a deaths document line: both payloads kept as JSON text.
+DOCUMENT_SCHEMA = T.StructType(
+    [T.StructField("entityKey", T.StringType()), T.StructField("variables", T.StringType())]
+)
+
+
+def folder_openers(
+    who_csv: str,
+    wdi_csv: str,
+    overdoses_json: str,
+    max_files_per_trigger: int | None = None,
+) -> dict[str, Callable[[SparkSession], DataFrame]]:
+    """Landing streams over folders of files, for :func:`refresh_all`.
+
+    The two indicator feeds are CSV with a header line (types inferred by one
+    batch read, then fixed, and each file's header checked); the deaths feed is
+    JSON lines with both payloads declared as text.
+    """
+    return {
+        "who": lambda s: csv_stream(s, who_csv, max_files_per_trigger=max_files_per_trigger),
+        "wdi": lambda s: csv_stream(s, wdi_csv, max_files_per_trigger=max_files_per_trigger),
+        "overdoses": lambda s: json_stream(s, overdoses_json, DOCUMENT_SCHEMA, max_files_per_trigger),
+    }
