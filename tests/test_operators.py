@@ -81,3 +81,16 @@ def test_nested(spark):
     assert [tuple(r) for r in explode_map(df, "m").collect()] == [("1", "A", "X")]
     arr = spark.createDataFrame([([1, 2, 3], ["a", "b"]), (None, ["c"])], "x array<int>, y array<string>")
     assert [tuple(r) for r in zip_explode(arr, "x", "y").collect()] == [(1, "a"), (2, "b"), (3, None)]
+
+
+def test_long_pivot_uses_two_phase_plan_with_same_result(spark):
+    from strata.operators import relational
+
+    rows = [("X", f"c{i:03d}", float(i)) for i in range(100)] + [("X", "c000", 3.0), ("Y", "c050", 1.0)]
+    df = spark.createDataFrame(rows, "k string, n string, v double")
+    wide = pivot_avg(df, ["k"], "n", "v")
+    assert len(wide.columns) == 101 and relational.CONDITIONAL_PIVOT_LIMIT < 100
+    x = [r for r in wide.collect() if r.k == "X"][0]
+    assert x["c000"] == 1.5 and x["c099"] == 99.0
+    y = [r for r in wide.collect() if r.k == "Y"][0]
+    assert y["c050"] == 1.0 and y["c000"] is None
