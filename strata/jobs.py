@@ -456,7 +456,7 @@ def _prior_refresh(spark: SparkSession, data_dir: str, evolve: bool) -> DataFram
         PRIOR_TABLE, layout.path("silver", PRIOR_TABLE), health.PANEL_SCHEMA, keys=health.PANEL_KEYS, partition_by=("Year",)
     )
     prior = landing_table(spark, data_dir, PRIOR_TABLE).select(*health.PANEL_COLUMNS)
-    replace_table(spark, spec, prior.repartition("Year"))
+    replace_table(spark, spec, prior)
     cols = [*health.PANEL_COLUMNS, "Description"] if evolve else list(health.PANEL_COLUMNS)
     source = (
         health.clean_who(landing_table(spark, data_dir, "who"))

@@ -16,6 +16,7 @@ All tables are registered in one database, created on demand.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from strata.sources.files import csv_stream, json_stream, table_stream
 from strata.streaming.ingest import append_to_table, fan_out, stream_upsert
 from strata.tables import TableSpec, create_if_absent, read_table, register_table, replace_table, upsert
 
+log = logging.getLogger(__name__)
+
 FEEDS = ("who", "wdi", "overdoses")
 BRONZE_TABLES = {"who": "who_bronze", "wdi": "wdi_bronze", "overdoses": "overdoses_bronze"}
 INGESTION_DATE = "ingestion_date"
@@ -118,6 +121,7 @@ def landing_to_bronze(
     create_if_absent(spark, spec)
     name = register_table(spark, layout.database, spec)
     summary.update(table=name, count=read_table(spark, spec).count())
+    log.info("%s: %d rows after loading %d new rows", name, summary["count"], summary["rows"])
     return summary
 
 
