@@ -7,8 +7,9 @@ All tables are registered in one database, created on demand.
 - bronze: landing rows appended unchanged, plus an ingestion date, partitioned
   by that date; a rerun reads only files that arrived since.
 - silver: new bronze rows cleaned per micro-batch and upserted on their keys;
-  the panel is partitioned by ``Year`` so an upsert rewrites only the years it
-  touches.
+  the panel and the deaths table are partitioned by ``Year`` so an upsert
+  rewrites only the years it touches, through a staged dynamic partition
+  overwrite that leaves the table as it was if the job fails before commit.
 - gold: the wide panel is rebuilt from silver, then joined with the deaths
   table and upserted on ``(Year, Country)``.
 """
@@ -83,7 +84,13 @@ class Layout:
 
     @property
     def overdoses(self) -> TableSpec:
-        return TableSpec("overdoses", self.path("silver", "overdoses"), health.DEATHS_SCHEMA, keys=health.DEATHS_KEYS)
+        return TableSpec(
+            "overdoses",
+            self.path("silver", "overdoses"),
+            health.DEATHS_SCHEMA,
+            keys=health.DEATHS_KEYS,
+            partition_by=("Year",),
+        )
 
     @property
     def gold_health_indicators(self) -> TableSpec:
@@ -96,6 +103,7 @@ class Layout:
             self.path("gold", "gold_all_indicators"),
             health.GOLD_SCHEMA,
             keys=health.GOLD_KEYS,
+            partition_by=("Year",),
         )
 
 
