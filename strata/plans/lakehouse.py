@@ -223,7 +223,7 @@ def refresh_all(
     for feed in ("who", "wdi"):
         processed += indicators_to_silver(spark, layout, feed, schemas[feed])["batches"]
     processed += overdoses_to_silver(spark, layout, schemas["overdoses"])["batches"]
-    gold_exists = spark.catalog.tableExists(layout.gold_all_indicators.name, layout.database)
+    gold_exists = spark.catalog.tableExists(f"{layout.database}.{layout.gold_all_indicators.name}")
     if processed == 0 and gold_exists:
         return read_table(spark, layout.gold_all_indicators)
     return silver_to_gold(spark, layout)

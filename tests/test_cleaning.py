@@ -124,3 +124,10 @@ def test_wdi_rule_order(spark):
     df = spark.createDataFrame([("SP.DYN.LE.FE",), ("PA.X.FE",), ("NY.X.CN",), ("NY.X",)], "c string")
     got = [r[0] for r in df.select(health.wdi_rule("c")).collect()]
     assert got == ["close_to_target", "split_by_sex", "local_currency", None]
+
+
+def test_integer_year_codes(spark):
+    rows = [("A", "d", "PUBLISHED", 2005, "X", None, "1", None), ("A", "d", "PUBLISHED", 1999, "X", None, "1", None)]
+    cols = WHO_COLS.replace("YEAR_CODE string", "YEAR_CODE int")
+    got = [(r.Year, r.Value) for r in health.clean_who(spark.createDataFrame(rows, cols)).collect()]
+    assert got == [(2005, 1.0)]

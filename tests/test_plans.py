@@ -51,3 +51,20 @@ def test_deaths_cells_are_shuffled_once_before_the_entity_join(spark, data_root)
     cells = health.death_cells(jobs.landing_table(spark, folder, "overdoses"))
     plan = _plan(health.deaths_by_entity_year(cells))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_upsert_reads_only_touched_years(spark, scratch):
+    from pyspark.sql import types as T
+
+    from strata import tables
+
+    schema = health.PANEL_SCHEMA
+    spec = tables.TableSpec("p", f"{scratch}/p", schema, keys=health.PANEL_KEYS, partition_by=("Year",))
+    tables.upsert(spark, spec, spark.createDataFrame([("I", "A", y, 1.0) for y in range(2000, 2010)], schema))
+    source = spark.createDataFrame([("I", "A", 2003, 2.0)], schema)
+    target = tables._aligned(tables._stored(spark, spec), spec).where(
+        tables._partition_filter(tables._touched(source, spec), spec)
+    )
+    plan = _plan(target)
+    assert "PartitionFilters: [isnotnull(Year" in plan and "(Year#" in plan
+    assert isinstance(schema["Year"].dataType, T.IntegerType)
