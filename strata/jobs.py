@@ -77,6 +77,23 @@ def landing_openers(data_dir: str) -> dict:
     return {feed: landing_opener(data_dir, feed) for feed in LANDING_TABLES}
 
 
+def median_arrival(frames: list[DataFrame]):
+    """The lower median ``landed_at`` over all rows of the frames, exactly.
+
+    Rows are first counted per distinct arrival time (one value per landing
+    file), so only that short list is ordered to find the middle row.
+    """
+    arrivals = None
+    for t in frames:
+        a = t.select("landed_at")
+        arrivals = a if arrivals is None else arrivals.unionByName(a)
+    per_time = arrivals.groupBy("landed_at").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_time.withColumn("upto", F.sum("n").over(w)).withColumn("total", F.sum("n").over(Window.partitionBy()))
+    middle = (F.floor((F.col("total") - 1) / 2) + 1).cast("long")
+    return ranked.where(F.col("upto") >= middle).agg(F.min("landed_at")).first()[0]
+
+
 # ------------------------------------------------- batch forms of the layers
 
 
@@ -491,17 +508,13 @@ def who_display_value_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Gold table built from early landings, then refreshed from everything through its keyed upsert.
 
-    ``cutoff`` is a ``landed_at`` value (default: the median over the three
-    landing tables, computed approximately in one pass).
+    ``cutoff`` is a ``landed_at`` value (default: the median arrival time of
+    all landing rows, see :func:`median_arrival`).
     """
     tables = {f: landing_table(spark, data_dir, f) for f in LANDING_TABLES}
     if cutoff is None:
-        arrivals = None
-        for t in tables.values():
-            a = t.select(F.col("landed_at").cast("double").alias("t"))
-            arrivals = a if arrivals is None else arrivals.unionByName(a)
-        cutoff = arrivals.agg(F.percentile_approx("t", 0.5, 10000).alias("m")).first()["m"]
-    cut = F.col("landed_at").cast("double") <= F.lit(cutoff)
+        cutoff = median_arrival(list(tables.values()))
+    cut = F.col("landed_at") <= F.lit(cutoff)
 
     def build(who, wdi, docs):
         panel = merge_rows(
