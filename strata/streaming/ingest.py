@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -56,12 +55,17 @@ def append_to_table(
     return run_available(writer, checkpoint, query_name, path)
 
 
+def _marker(folder: str, batch_id: int) -> str:
+    return f"{folder}/batch_id={int(batch_id)}"
+
+
 def _applied(spark, folder: str, batch_id: int) -> bool:
+    """Whether the batch's marker exists: one path probe, however many batches ran before."""
     try:
-        done = spark.read.parquet(folder)
+        spark.read.parquet(_marker(folder, batch_id))
     except AnalysisException:
         return False
-    return not done.where(F.col("batch_id") == batch_id).isEmpty()
+    return True
 
 
 def stream_upsert(stream: DataFrame, checkpoint: str, handler: BatchHandler, query_name: str | None = None) -> dict:
@@ -80,7 +84,7 @@ def stream_upsert(stream: DataFrame, checkpoint: str, handler: BatchHandler, que
         if batch.isEmpty() or _applied(session, applied, batch_id):
             return
         handler(batch, batch_id)
-        session.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(applied)
+        session.createDataFrame([(int(batch_id),)], "applied long").write.mode("overwrite").parquet(_marker(applied, batch_id))
 
     writer = stream.writeStream.foreachBatch(_each)
     return run_available(writer, checkpoint, query_name)
