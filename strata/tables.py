@@ -144,7 +144,19 @@ def _partition_filter(values, spec: TableSpec):
     return cond
 
 
+def _conform(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Declared columns cast to their declared types (a wider source type would break later reads)."""
+    declared = {f.name: f.dataType for f in spec.schema.fields}
+    return df.select(
+        *[
+            (F.col(f"`{c}`").cast(declared[c]) if c in declared and df.schema[c].dataType != declared[c] else F.col(f"`{c}`")).alias(c)
+            for c in df.columns
+        ]
+    )
+
+
 def _write(df: DataFrame, spec: TableSpec, dynamic: bool) -> None:
+    df = _conform(df, spec)
     writer = df.write.mode("overwrite")
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)

@@ -127,3 +127,13 @@ def test_unpartitioned_upsert_and_evolution(spark, scratch):
     assert read_table(spark, spec).columns == ["k", "v"]
     got = sorted(tuple(r) for r in read_table(spark, spec, merge_schema=True).collect())
     assert got == [("a", 9, "x"), ("b", 2, None), ("c", 3, "y")]
+
+
+def test_wider_source_types_keep_declared_types(spark, scratch):
+    spec = TableSpec("panel", f"{scratch}/panel", PANEL, keys=("Indicator", "Year", "Country"), partition_by=("Year",))
+    wide = "Indicator string, Country string, Year long, Value double"
+    upsert(spark, spec, spark.createDataFrame([("I", "A", 2000, 1.5)], wide))
+    upsert(spark, spec, spark.createDataFrame([("I", "A", 2000, 2.5), ("I", "B", 2000, 3.5)], wide))
+    df = read_table(spark, spec)
+    assert dict(df.dtypes)["Value"] == "float" and dict(df.dtypes)["Year"] == "int"
+    assert sorted(tuple(r) for r in df.collect()) == [("I", "A", 2000, 2.5), ("I", "B", 2000, 3.5)]
