@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, over the landing tables by name.
+"""Expected-result SQL (DuckDB dialect) stating what the jobs return, over the landing tables by name.
 
 Each statement computes one job's result directly from the landing tables
 (``gho_rows``, ``wdi_rows``, ``overdose_documents``, ``health_indicators_prior``),
@@ -486,7 +486,7 @@ COUNTRY_FEED_COVERAGE_SQL = f"""WITH {_COUNTRY_PAIRS}, c AS (
          bool_or(feed = 'overdoses') AS in_overdoses FROM kept GROUP BY code)
 SELECT *, (in_who OR in_wdi) AND in_overdoses AS reaches_gold FROM c"""
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "who_to_bronze": WHO_TO_BRONZE_SQL,
     "wdi_to_bronze": WDI_TO_BRONZE_SQL,
     "overdoses_to_bronze": OVERDOSES_TO_BRONZE_SQL,

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what the SQL states, on the small and the odd tables."""
+"""Every job that has expected-result SQL returns what the SQL states, on the small and the odd tables."""
 
 import os
 
@@ -30,11 +30,11 @@ def folder(request, data_root):
     return path
 
 
-@pytest.mark.parametrize("name", sorted(jobs_sql.REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(jobs_sql.EXPECTED_SQL))
+def test_job_matches_expected_sql(spark, folder, name):
     job = getattr(jobs, JOB_NAMES.get(name, name))
     got = job(spark, folder).collect()
-    expected = _duck(folder).sql(jobs_sql.REFERENCE_SQL[name]).fetchall()
+    expected = _duck(folder).sql(jobs_sql.EXPECTED_SQL[name]).fetchall()
     ok, msg = same_rows(got, expected)
     assert ok, msg
 
