@@ -157,6 +157,12 @@ def _conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _write(df: DataFrame, spec: TableSpec, dynamic: bool) -> None:
     df = _conform(df, spec)
+    if spec.partition_by:
+        # Rebalance on the partition columns: adaptive execution then gives each
+        # write task one partition value (splitting a hot one, merging small
+        # ones), so a task writes about one file of the advisory size instead of
+        # one small file per partition value it happens to hold.
+        df = df.hint("rebalance", *spec.partition_by)
     writer = df.write.mode("overwrite")
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)

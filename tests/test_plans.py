@@ -68,3 +68,19 @@ def test_upsert_reads_only_touched_years(spark, scratch):
     plan = _plan(target)
     assert "PartitionFilters: [isnotnull(Year" in plan and "(Year#" in plan
     assert isinstance(schema["Year"].dataType, T.IntegerType)
+
+
+def test_partitioned_write_makes_one_file_per_year(spark, scratch):
+    import glob
+
+    from strata import tables
+
+    schema = health.PANEL_SCHEMA
+    spec = tables.TableSpec("p", f"{scratch}/p", schema, keys=health.PANEL_KEYS, partition_by=("Year",))
+    rows = [("I", f"C{c}", y, float(c)) for c in range(200) for y in range(2000, 2005)]
+    tables.upsert(spark, spec, spark.createDataFrame(rows, schema).repartition(8))
+    tables.upsert(spark, spec, spark.createDataFrame([("J", "C1", y, 1.0) for y in range(2000, 2005)], schema))
+    root = spec.path.replace("file:", "")
+    for y in range(2000, 2005):
+        assert len(glob.glob(f"{root}/Year={y}/*.parquet")) == 1
+    assert tables.read_table(spark, spec).count() == 1005
