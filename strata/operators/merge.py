@@ -11,9 +11,11 @@ before anything is written.
 whose key occurs in the source are removed and every source row is added. It
 accepts repeated keys on both sides and gives the same result when replayed.
 
-Both are plain joins. The target and the source are each shuffled once on the
-keys and the exchange is reused by the two joins; a small source is broadcast by
-adaptive execution after its size has been measured.
+Both are plain equi-joins on the keys: the target left-joined to the source
+gives the kept and updated rows, and the source anti-joined to the target's
+distinct keys gives the inserts (distinct keys collapse a hot key before the
+shuffle). Adaptive execution broadcasts a side only after measuring it and
+splits skewed partitions of the preserved side.
 """
 
 from __future__ import annotations
