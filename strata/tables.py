@@ -104,11 +104,15 @@ def register_table(
 ) -> str:
     """Make the stored data queryable as ``database.name`` and refresh what the catalog knows.
 
-    The database is created on demand. Columns added by schema evolution are
-    added to the catalog entry, and partitions are recovered so that the table
-    shows all of its rows. Returns the qualified name.
+    The database is created on demand beside the table's folders
+    (``<base>/_catalog/<database>.db`` for a table at ``<base>/<layer>/<name>``),
+    on the same shared storage as its tables. Columns added by schema evolution
+    are added to the catalog entry, and partitions are recovered so that the
+    table shows all of its rows. Returns the qualified name.
     """
-    ensure_database(spark, database)
+    if not spark.catalog.databaseExists(database):
+        base = spec.path.rstrip("/").rsplit("/", 2)[0]
+        ensure_database(spark, database, f"{base}/_catalog/{database}.db")
     qualified = f"`{database}`.`{spec.name}`"
     schema = df_schema or spec.schema
     if not spark.catalog.tableExists(f"{database}.{spec.name}"):
