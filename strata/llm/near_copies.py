@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.storage import stored
 from strata.llm.words import mix, split_words, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -170,12 +171,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    sketch = texts.mapInArrow(_sketches, _SKETCH.format(id=kind)).checkpoint()
+    sketch = stored(texts.mapInArrow(_sketches, _SKETCH.format(id=kind)))
 
     usable = sketch.where("id is not null and n_shingles > 0")
     distinct = usable.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"),
                                              F.first("n_shingles").alias("size"))
-    distinct = distinct.checkpoint()
+    distinct = stored(distinct)
     bands = distinct.select("rep", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("rep").alias("root"), F.max("rep").alias("last")).where("root < last")
     groups = connected_components(bands.join(shared, "band").select("rep", "root"), "rep", "root")
