@@ -18,6 +18,7 @@ from strata.llm.mixing import mix_sources, word_count
 from strata.llm.near_copies import near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.passages import remove_repeats
+from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.token_files import read_token_files, write_token_files
 
 
@@ -70,3 +71,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeats(table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["words"])
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from a model that never saw the held-out fifth of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
