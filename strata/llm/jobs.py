@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.jobs import work_area
+from strata.llm.chats import rotate_perspectives
 from strata.llm.mixing import mix_sources, word_count
 from strata.llm.near_copies import near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.passages import remove_repeats
 from strata.llm.quality import fit_quality_model, score_quality
+from strata.llm.secrets import example_findings, find_secrets, fit_secret_forest
 from strata.llm.token_files import read_token_files, write_token_files
 
 
@@ -79,3 +81,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation told from the side of each participant, with the ranges to train on."""
+    return rotate_perspectives(table(spark, data_dir, "conversations"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret of every document with the forest's verdict; only a digest of the candidate is shown."""
+    found = find_secrets(table(spark, data_dir, "documents"), fit_secret_forest(example_findings(spark)))
+    digest = F.sha2("candidate", 256).alias("candidate_sha256")
+    return found.select("doc_id", "place", F.length("candidate").alias("length"), digest, "score", "is_secret")
