@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs import work_area
 from strata.llm.chats import rotate_perspectives
+from strata.llm.collision_search import nearest_by_collisions
 from strata.llm.mixing import mix_sources, word_count
 from strata.llm.near_copies import near_copies
 from strata.llm.packing import pack_documents
@@ -22,6 +23,7 @@ from strata.llm.passages import remove_repeats
 from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.secrets import example_findings, find_secrets, fit_secret_forest
 from strata.llm.token_files import read_token_files, write_token_files
+from strata.llm.tree_search import exact_top_k
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +95,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(table(spark, data_dir, "documents"), fit_secret_forest(example_findings(spark)))
     digest = F.sha2("candidate", 256).alias("candidate_sha256")
     return found.select("doc_id", "place", F.length("candidate").alias("length"), digest, "score", "is_secret")
+
+
+def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact top 5 by inner product for every fiftieth embedding, against all others."""
+    return exact_top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 5 nearest by cosine for every fiftieth embedding, among all others."""
+    return nearest_by_collisions(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
