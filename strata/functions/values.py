@@ -54,16 +54,19 @@ def year_tokens(c: Column | str) -> Column:
     return F.transform(F.split(_col(c).cast("string"), "-"), lambda t: t.try_cast("int"))
 
 
-def year_span(c: Column | str) -> Column:
+def year_span(c: Column | str, first: int, last: int) -> Column:
     """Like :func:`year_tokens`, but a two-token integer range yields every year it covers.
 
     ``'2003-2006'`` gives ``[2003, 2004, 2005, 2006]``; a reversed range is expanded
-    from its smaller to its larger end. Anything else keeps its tokens.
+    from its smaller to its larger end. Of a range, only years from ``first`` to
+    ``last`` are built, however far its ends lie apart. Anything else keeps its tokens.
     """
     toks = year_tokens(c)
     a, b = toks[0], toks[1]
     two_ints = (F.size(toks) == 2) & a.isNotNull() & b.isNotNull()
-    return F.when(two_ints, F.sequence(F.least(a, b), F.greatest(a, b))).otherwise(toks)
+    low, high = F.greatest(F.least(a, b), F.lit(first)), F.least(F.greatest(a, b), F.lit(last))
+    span = F.when(low <= high, F.sequence(low, F.greatest(low, high))).otherwise(F.array().cast("array<int>"))
+    return F.when(two_ints, span).otherwise(toks)
 
 
 def starts_with_any(c: Column | str, prefixes: Iterable[str]) -> Column:

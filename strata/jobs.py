@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,8 +109,16 @@ def wdi_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver panel: the export feed's rows, then the development feed's rows upserted on the panel key."""
-    return merge_rows(who_silver_rows(spark, data_dir), wdi_silver_rows(spark, data_dir), health.PANEL_KEYS)
+    """The silver panel: the export feed's rows, then the development feed's rows upserted on the panel key.
+
+    Where the second feed can't be merged, as a stored row would match several
+    of its rows, the panel stays as the first feed left it.
+    """
+    first = who_silver_rows(spark, data_dir)
+    try:
+        return merge_rows(first, wdi_silver_rows(spark, data_dir), health.PANEL_KEYS)
+    except DuplicateSourceKeys:
+        return first
 
 
 def silver_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +175,8 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ silver loads
 
 
-def _silver_job(spark: SparkSession, data_dir: str, feeds: tuple[str, ...]) -> Layout:
-    layout = new_layout(spark, "-".join(feeds) + "-silver")
+def _silver_job(spark: SparkSession, data_dir: str, feeds: tuple[str, ...], layout: Layout | None = None) -> Layout:
+    layout = layout or new_layout(spark, "-".join(feeds) + "-silver")
     for feed in feeds:
         stream = landing_opener(data_dir, feed)(spark)
         landing_to_bronze(spark, layout, feed, stream)
@@ -193,7 +202,13 @@ def wdi_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_indicators_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both indicator feeds, each through its own stream, upserted into one silver panel."""
-    layout = _silver_job(spark, data_dir, ("who", "wdi"))
+    layout = _silver_job(spark, data_dir, ("who",))
+    try:
+        _silver_job(spark, data_dir, ("wdi",), layout)
+    except StreamingQueryException as failure:
+        # A refused second load leaves the table as the first wrote it.
+        if DuplicateSourceKeys.__name__ not in str(failure):
+            raise
     return read_table(spark, layout.health_indicators)
 
 

@@ -36,10 +36,6 @@ def panel_join(
     return l.join(r, on=cond, how=how)
 
 
-# Above this many pivot values, Spark's two-phase pivot beats one conditional aggregate per value.
-CONDITIONAL_PIVOT_LIMIT = 64
-
-
 def _pivot_values(df: DataFrame, name_col: str) -> list:
     # Bounded metadata: one row per distinct pivot value.
     rows = df.select(_q(name_col)).where(_q(name_col).isNotNull()).distinct().collect()
@@ -53,17 +49,12 @@ def pivot_avg(
 
     With ``values`` given the output schema is fixed and no discovery job runs;
     otherwise the distinct values are read first and used in sorted order, as
-    Spark's own ``pivot`` does. A short list of values is expressed as
-    conditional averages in one aggregation, so the data is shuffled once after
-    a map-side partial aggregation. A long list uses Spark's two-phase pivot,
-    which first averages per (key, value), so that each input row is touched
-    once rather than once per value. A cell without values is NULL.
+    Spark's own ``pivot`` does. Spark's pivot first averages per
+    (key, value), partly before the shuffle, and then spreads the averages, so
+    each input row is touched once however many values there are. A cell without values is NULL.
     """
     vals = list(values) if values is not None else _pivot_values(df, name_col)
-    if len(vals) > CONDITIONAL_PIVOT_LIMIT:
-        return df.groupBy(*[_q(k) for k in keys]).pivot(name_col, vals).agg(F.avg(_q(value_col)))
-    aggs = [F.avg(F.when(_q(name_col) == F.lit(v), _q(value_col))).alias(v) for v in vals]
-    return df.groupBy(*[_q(k) for k in keys]).agg(*aggs)
+    return df.groupBy(*[_q(k) for k in keys]).pivot(name_col, vals).agg(F.avg(_q(value_col)))
 
 
 def pivot_first(

@@ -313,9 +313,9 @@ def country_clusters(gold: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     vec = VectorAssembler(inputCols=list(health.GOLD_MEASURES), outputCol="_raw").transform(profile)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()
-    if n == 0:
-        return gold.sparkSession.createDataFrame([], "Country string, cluster int, countries_in_cluster bigint")
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    if n < 2:  # nothing to compare: k-means needs two countries
+        return profile.select("Country", F.lit(0).alias("cluster"), F.lit(1).cast("bigint").alias("countries_in_cluster"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select("Country", F.col("cluster").cast("int").alias("cluster"))
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("countries_in_cluster"))
     return assigned.join(sizes, "cluster").select("Country", "cluster", "countries_in_cluster")

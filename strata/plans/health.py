@@ -181,7 +181,7 @@ def clean_who(bronze: DataFrame, fill_years: bool = False, display_fallback: boo
     after the range is split, so ``1998-2001`` yields 2001 only. A missing or
     malformed value becomes 0. Nothing is deduplicated.
     """
-    years = year_span("YEAR_CODE") if fill_years else year_tokens("YEAR_CODE")
+    years = year_span("YEAR_CODE", YEAR_MIN, YEAR_MAX) if fill_years else year_tokens("YEAR_CODE")
     df = who_kept_rows(bronze).select(
         F.col("GHO_CODE").alias("Indicator"),
         F.col("GHO_DISPLAY").alias("Description"),

@@ -21,6 +21,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +29,8 @@ from pyspark.sql import types as T
 from strata.operators.columns import normalize_columns, stamp_ingestion_date
 from strata.plans import health
 from strata.sources.files import csv_stream, json_stream, table_stream
-from strata.streaming.ingest import append_to_table, fan_out, stream_upsert
-from strata.tables import TableSpec, create_if_absent, read_table, register_table, replace_table, upsert
+from strata.streaming.ingest import append_to_table, fan_out, last_applied, stream_upsert
+from strata.tables import TableSpec, check_upsert, create_if_absent, read_table, register_table, replace_table, upsert
 
 log = logging.getLogger(__name__)
 
@@ -140,11 +141,16 @@ def indicators_to_silver(
     bronze_schema: T.StructType,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     max_files_per_trigger: int | None = None,
+    replace_keys: bool = False,
 ) -> dict:
     """Clean new bronze rows of an indicator feed and upsert them into silver.
 
     Each micro-batch is cleaned once and feeds two upserts: the panel on
-    ``(Indicator, Year, Country)`` and the descriptions on ``Indicator``.
+    ``(Indicator, Year, Country)`` and the descriptions on ``Indicator``. Both
+    are checked before either is written, so a batch that one table refuses
+    leaves both as they were. With ``replace_keys`` the batch's rows replace
+    whatever the tables hold for their keys, which feeds that send repeated keys
+    again need.
     """
     transform = transform or INDICATOR_TRANSFORMS[feed]
     bronze = layout.bronze(feed, bronze_schema)
@@ -152,12 +158,19 @@ def indicators_to_silver(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+
+        def check(b: DataFrame, _: int) -> None:
+            if not replace_keys:
+                check_upsert(session, panel, health.panel_rows(b))
+                check_upsert(session, descriptions, health.indicator_descriptions(b))
+
         fan_out(
             transform(batch),
             batch_id,
             [
-                lambda b, _: upsert(session, panel, health.panel_rows(b)),
-                lambda b, _: upsert(session, descriptions, health.indicator_descriptions(b)),
+                check,
+                lambda b, _: upsert(session, panel, health.panel_rows(b), replace_keys=replace_keys),
+                lambda b, _: upsert(session, descriptions, health.indicator_descriptions(b), replace_keys=replace_keys),
             ],
         )
 
@@ -205,28 +218,37 @@ def refresh_all(
     layout: Layout,
     landing: dict[str, Callable[[SparkSession], DataFrame]],
     run_date: dt.date | str | None = None,
+    replace_keys: bool = False,
 ) -> DataFrame:
     """Take all three feeds from landing through bronze and silver to both gold tables.
 
     ``landing`` maps each feed to a function that opens its landing stream.
     Stages run in order and each raises on failure, so gold starts only after
-    every silver load succeeded. When no silver load processed new rows and the
-    gold tables exist, gold is left as it is, so a rerun without new landing
-    rows changes nothing.
+    every silver load succeeded. A finished gold stage records which silver
+    batches it was built from. Gold is left as it is only while that is still
+    the last batch of every feed: a rerun without new landing rows changes
+    nothing, and a rerun after a failed gold stage builds it. ``replace_keys`` is
+    passed on to the indicator loads.
     """
     schemas = {}
     for feed in FEEDS:
         stream = landing[feed](spark)
         landing_to_bronze(spark, layout, feed, stream, run_date)
         schemas[feed] = layout.bronze(feed, normalize_columns(stream).schema).schema
-    processed = 0
     for feed in ("who", "wdi"):
-        processed += indicators_to_silver(spark, layout, feed, schemas[feed])["batches"]
-    processed += overdoses_to_silver(spark, layout, schemas["overdoses"])["batches"]
-    gold_exists = spark.catalog.tableExists(f"{layout.database}.{layout.gold_all_indicators.name}")
-    if processed == 0 and gold_exists:
+        indicators_to_silver(spark, layout, feed, schemas[feed], replace_keys=replace_keys)
+    overdoses_to_silver(spark, layout, schemas["overdoses"])
+    silver_state = {f"{feed}:{last_applied(spark, layout.checkpoint('silver', feed))}" for feed in FEEDS}
+    built_from = layout.path("gold", "built_from")
+    try:
+        current = {r[0] for r in spark.read.schema("state string").parquet(built_from).collect()} == silver_state
+    except AnalysisException:
+        current = False
+    if current:
         return read_table(spark, layout.gold_all_indicators)
-    return silver_to_gold(spark, layout)
+    gold = silver_to_gold(spark, layout)
+    spark.createDataFrame([(s,) for s in sorted(silver_state)], "state string").coalesce(1).write.mode("overwrite").parquet(built_from)
+    return gold
 
 
 def table_row_counts(spark: SparkSession, layout: Layout, schemas: dict[str, T.StructType]) -> DataFrame:

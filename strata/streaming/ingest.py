@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -68,6 +68,16 @@ def _applied(spark, folder: str, batch_id: int) -> bool:
     return True
 
 
+def last_applied(spark: SparkSession, checkpoint: str) -> int:
+    """Id of the last micro-batch that ``stream_upsert`` finished with this checkpoint; -1 before the first."""
+    folder = f"{checkpoint.rstrip('/')}/applied_batches"
+    try:
+        done = spark.read.schema("applied long").option("recursiveFileLookup", True).parquet(folder)
+    except AnalysisException:
+        return -1
+    return done.agg({"applied": "max"}).first()[0]
+
+
 def stream_upsert(stream: DataFrame, checkpoint: str, handler: BatchHandler, query_name: str | None = None) -> dict:
     """Hand each micro-batch, as a static frame with its batch id, to ``handler``.
 

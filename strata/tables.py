@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import merge_rows, replace_keys_rows
+from strata.operators.merge import check_unique_matches, merge_rows, replace_keys_rows
 
 
 @dataclass(frozen=True)
@@ -226,6 +226,13 @@ def upsert(
         source.unpersist()
 
 
+def check_upsert(spark: SparkSession, spec: TableSpec, source: DataFrame) -> None:
+    """Raise if an upsert of ``source`` would match a stored row with several source rows; writes nothing."""
+    stored = _stored(spark, spec)
+    if stored is not None:
+        check_unique_matches(_aligned(stored, spec), source, spec.keys)
+
+
 def replace_table(spark: SparkSession, spec: TableSpec, df: DataFrame) -> None:
     """Rebuild the table from a frame that does not read it."""
     _write(df.select(*[F.col(f"`{c}`") for c in df.columns]), spec, dynamic=False)

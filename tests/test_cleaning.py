@@ -12,9 +12,9 @@ WHO_COLS = (
 
 
 def test_column_names():
-    assert fix_column_name("myColumn") == "myColumn"
-    assert fix_column_name("my Column") == "my_Column"
-    assert fix_column_name("my(Column)") == "myColumn"
+    assert fix_column_name("plain") == "plain"
+    assert fix_column_name("two words") == "two_words"
+    assert fix_column_name("a(b)") == "ab"
     assert fix_column_name("GHO (CODE)") == "GHO_CODE"
 
 
@@ -32,17 +32,17 @@ def test_normalize_collision(spark):
 def test_who_unit_case(spark):
     rows = [
         ("#indicator+code", "#indicator+name", "#status", None, "#country", "#sex+code", "#val", None),
-        ("WHOSIS_000015", "Life expectancy at 60", "PUBLISHED", "2015", "FRA", "MLE", "22.85283", None),
-        ("MORT_100", "Under-five deaths", "PUBLISHED", "2000", "FRA", None, "18.53127", None),
-        ("WHOSIS_000004", "Adult mortality", "PUBLISHED", "2003-2005", "FRA", "BTSX", "61.12841", None),
+        ("TST_SEX", "A measure by sex", "PUBLISHED", "2009", "QAB", "MLE", "7.125", None),
+        ("TST_ONE", "A measure without sex", "PUBLISHED", "2002", "QAB", None, "4.2001", None),
+        ("TST_TWO", "A measure over years", "PUBLISHED", "2006-2008", "QAB", "BTSX", "350.75", None),
     ]
     out = health.clean_who(spark.createDataFrame(rows, WHO_COLS)).orderBy("Year").collect()
     assert [(r.Indicator, r.Country, r.Year) for r in out] == [
-        ("MORT_100", "FRA", 2000),
-        ("WHOSIS_000004", "FRA", 2003),
-        ("WHOSIS_000004", "FRA", 2005),
+        ("TST_ONE", "QAB", 2002),
+        ("TST_TWO", "QAB", 2006),
+        ("TST_TWO", "QAB", 2008),
     ]
-    assert out[0].Value == pytest.approx(18.53127, rel=1e-6)
+    assert out[0].Value == pytest.approx(4.2001, rel=1e-6)
     # values are 32-bit floats
     assert dict(health.clean_who(spark.createDataFrame(rows, WHO_COLS)).dtypes)["Value"] == "float"
 
@@ -131,3 +131,9 @@ def test_integer_year_codes(spark):
     cols = WHO_COLS.replace("YEAR_CODE string", "YEAR_CODE int")
     got = [(r.Year, r.Value) for r in health.clean_who(spark.createDataFrame(rows, cols)).collect()]
     assert got == [(2005, 1.0)]
+
+
+def test_far_apart_year_range_builds_only_wanted_years(spark):
+    row = ("A", "d", "PUBLISHED", "2003-99999999", "X", None, "1", None)
+    got = health.clean_who(spark.createDataFrame([row], WHO_COLS), fill_years=True)
+    assert sorted(r.Year for r in got.collect()) == list(range(2003, 2019))

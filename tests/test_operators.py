@@ -83,13 +83,13 @@ def test_nested(spark):
     assert [tuple(r) for r in zip_explode(arr, "x", "y").collect()] == [(1, "a"), (2, "b"), (3, None)]
 
 
-def test_long_pivot_uses_two_phase_plan_with_same_result(spark):
-    from strata.operators import relational
-
+def test_pivot_has_one_plan_for_any_number_of_values(spark):
     rows = [("X", f"c{i:03d}", float(i)) for i in range(100)] + [("X", "c000", 3.0), ("Y", "c050", 1.0)]
     df = spark.createDataFrame(rows, "k string, n string, v double")
     wide = pivot_avg(df, ["k"], "n", "v")
-    assert len(wide.columns) == 101 and relational.CONDITIONAL_PIVOT_LIMIT < 100
+    assert len(wide.columns) == 101
+    plans = [d._jdf.queryExecution().executedPlan().toString() for d in (wide, pivot_avg(df, ["k"], "n", "v", ["c000", "c001"]))]
+    assert plans[0].count("Aggregate") == plans[1].count("Aggregate") and plans[0].count("Exchange") == plans[1].count("Exchange")
     x = [r for r in wide.collect() if r.k == "X"][0]
     assert x["c000"] == 1.5 and x["c099"] == 99.0
     y = [r for r in wide.collect() if r.k == "Y"][0]

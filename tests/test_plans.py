@@ -40,10 +40,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "Comments" not in scan and "GHO_URL" not in scan
 
 
-def test_wide_panel_shuffles_once(spark, data_root):
+def test_wide_panel_shuffles_partial_averages(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = _plan(health.gold_health_indicators(jobs.who_silver_rows(spark, folder)))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Once per (key, indicator), already partly averaged, and once more to spread the averages.
+    assert plan.count("Exchange hashpartitioning") == 2 and "partial_avg" in plan
 
 
 def test_deaths_cells_are_shuffled_once_before_the_entity_join(spark, data_root):
