@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tokens import TextEncoder
+from strata.llm.tokens import text_encoder
 from strata.llm.words import text_slices
 
 TIERS = (1024, 512, 256, 128)  # context sizes, longest first; powers of two
@@ -103,7 +103,7 @@ def pack_documents(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer), end_id.to_bytes(4, "little")
+        encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
         next_sequence = next_step = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in text_slices(batch, "text"):

@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tokens import TextEncoder
+from strata.llm.tokens import text_encoder
 from strata.llm.words import text_slices
 
 DICTIONARY_BYTES = 64 << 10
@@ -47,10 +47,10 @@ def _parsed(data: bytes) -> bytes:
 
 def _dictionary(texts: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A dictionary trained on a bounded sample of documents; empty where there is too little to train on."""
-    sample = texts.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
-    sample = [r[0] for r in sample.select(F.left("text", F.lit(SAMPLE_CHARACTERS))).collect()]
+    beginnings = texts.select("id", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
+    sample = [r["text"] for r in beginnings.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS).collect()]
     try:
-        samples = [_serialized(ids, end_id) for ids in TextEncoder(tokenizer).encode(sample)]
+        samples = [_serialized(ids, end_id) for ids in text_encoder(tokenizer).encode(sample)]
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
         return b""
@@ -77,7 +77,7 @@ def write_token_files(
     id_type = texts.schema["id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         compressor = zstandard.ZstdCompressor(level=3, write_checksum=True, **_dictionary_arguments(shared))
         before = 0
         for batch in batches:

@@ -15,6 +15,7 @@ from strata.llm.near_copies import near_copies
 from strata.llm.packing import pack, pack_documents, step_groups
 from strata.llm.passages import remove_repeats
 from strata.llm.token_files import read_document, read_token_files, write_token_files
+from strata.llm.tokens import TextEncoder
 from strata.llm.words import WORD_PATTERN
 
 SCHEMA = "doc_id long, text string, source string, size string, id int"  # the last two clash with names used inside
@@ -131,3 +132,13 @@ def test_empty_tables(spark, scratch):
     assert mix_sources(none, ranked_source_weights(none), size=F.lit(1)).count() == 0
     write_token_files(none, scratch, tokenizer_file(), end_id=2)
     assert read_token_files(spark, scratch).count() == 0
+
+
+def test_encoder_agrees_with_the_tokenizer_on_odd_words():
+    plain, own = Tokenizer.from_file(tokenizer_file()), TextEncoder(tokenizer_file())
+    # Made-up words of letters, digits, signs, white space and the tokenizer's special token.
+    parts = ["a", "the", "'s", "É", "ɏ", "×", "23", " ", " ", " ", "\n", "\x85", ".", "***", "<|endoftext|>", "日本", "Ġ", "_"]
+    chosen = random.Random(3)
+    texts = ["".join(chosen.choices(parts, k=chosen.randint(0, 9))) for _ in range(3000)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
