@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.merge import DuplicateSourceKeys, merge_rows
+from strata.operators.relational import panel_join, sql_over_views
 from strata.plans import analytics, audits, health
 from strata.plans.lakehouse import (
     Layout,
@@ -226,6 +227,22 @@ def indicator_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, spec)
 
 
+DESCRIBED_PANEL_QUERY = """
+    SELECT p.Indicator, d.Description, p.Country, p.Year, p.mean_value
+    FROM (SELECT Indicator, Country, Year, avg(CAST(Value AS DOUBLE)) AS mean_value
+          FROM indicators GROUP BY Indicator, Country, Year) p
+    LEFT JOIN descriptions d ON d.Indicator = p.Indicator"""
+
+
+def silver_sql_described_panel(spark: SparkSession, data_dir: str, query: str = DESCRIBED_PANEL_QUERY) -> DataFrame:
+    """A SQL query over the silver tables ``indicators`` and ``descriptions``: by default, the averaged panel with descriptions."""
+    tables = {
+        "indicators": health_indicators_silver(spark, data_dir),
+        "descriptions": indicator_descriptions(spark, data_dir),
+    }
+    return sql_over_views(spark, tables, query)
+
+
 def overdoses_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths feed: landing to bronze to the deaths silver table; returns the silver table."""
     layout = _silver_job(spark, data_dir, ("overdoses",))
@@ -241,6 +258,13 @@ def gold_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, layout.gold_all_indicators, layout.database, gold_rows(spark, data_dir))
 
 
+def wide_panel_with_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country-year of the wide panel with its deaths by cause, NULL where no deaths were reported."""
+    deaths = silver_deaths(spark, data_dir).withColumnRenamed("Year", "Deaths_Year")
+    joined = panel_join(wide_panel(spark, data_dir), deaths, [("Country", "Country_Code"), ("Year", "Deaths_Year")])
+    return joined.drop("Country_Code", "Country_Name", "Deaths_Year")
+
+
 def refresh_all_job(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
     """All three feeds from landing to both gold tables in one run; returns the joined gold table."""
     layout = new_layout(spark, "refresh")
@@ -435,9 +459,11 @@ def overdose_stale_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdose_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that cannot be decoded in full, one row per problem; written to a quarantine table."""
+    """Documents that cannot be decoded in full, one row per problem, in a quarantine table; the others go on to silver."""
     layout = new_layout(spark, "quarantine")
-    problems = audits.overdose_document_problems(landing_table(spark, data_dir, "overdoses"))
+    docs = landing_table(spark, data_dir, "overdoses")
+    _store(spark, layout.overdoses, layout.database, health.clean_overdoses(audits.complete_documents(docs)))
+    problems = audits.overdose_document_problems(docs)
     spec = TableSpec("overdose_quarantine", layout.path("quarantine", "overdose_documents"), problems.schema)
     replace_table(spark, spec, problems)
     register_table(spark, layout.database, spec)
@@ -445,15 +471,25 @@ def overdose_document_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator rows whose value text is not a number; written to a quarantine table."""
+    """Indicator rows whose value text is not a number, in a quarantine table; all others go unchanged to accepted tables."""
     layout = new_layout(spark, "quarantine")
-    rows = audits.landing_quarantine(landing_table(spark, data_dir, "who"), landing_table(spark, data_dir, "wdi"))
+    who, wdi = landing_table(spark, data_dir, "who"), landing_table(spark, data_dir, "wdi")
+    for feed, landed, code, value in (("who", who, "GHO_CODE", "Numeric"), ("wdi", wdi, "Indicator_Code", "Value")):
+        accepted = TableSpec(f"{feed}_accepted", layout.path("accepted", feed), landed.schema)
+        replace_table(spark, accepted, landed.where(~audits.malformed_value(code, value)))
+        register_table(spark, layout.database, accepted)
+    rows = audits.landing_quarantine(who, wdi)
     spec = TableSpec("indicator_quarantine", layout.path("quarantine", "indicator_rows"), rows.schema)
     replace_table(spark, spec, rows)
     register_table(spark, layout.database, spec)
     return read_table(spark, spec)
 
 
+def gold_value_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files and missing values behind each selected-indicator value of the wide panel."""
+    return audits.gold_value_sources(landing_table(spark, data_dir, "who"), landing_table(spark, data_dir, "wdi"))
+
+
 def wdi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development-indicator keys whose value differs between deliveries."""
     return audits.wdi_revisions(landing_table(spark, data_dir, "wdi"))

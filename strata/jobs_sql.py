@@ -486,7 +486,28 @@ COUNTRY_FEED_COVERAGE_SQL = f"""WITH {_COUNTRY_PAIRS}, c AS (
          bool_or(feed = 'overdoses') AS in_overdoses FROM kept GROUP BY code)
 SELECT *, (in_who OR in_wdi) AND in_overdoses AS reaches_gold FROM c"""
 
+SILVER_SQL_DESCRIBED_PANEL_SQL = f"""WITH panel AS ({HEALTH_INDICATORS_SILVER_SQL}), described AS ({INDICATOR_DESCRIPTIONS_SQL}),
+means AS (SELECT Indicator, Country, Year, avg(CAST(Value AS DOUBLE)) AS mean_value FROM panel GROUP BY ALL)
+SELECT m.Indicator, d.Description, m.Country, m.Year, m.mean_value FROM means m LEFT JOIN described d USING (Indicator)"""
+
+WIDE_PANEL_WITH_DEATHS_SQL = f"""WITH w AS ({GOLD_HEALTH_INDICATORS_SQL}), d AS ({OVERDOSES_TO_SILVER_SQL})
+SELECT w.*, {DEATHS_LIST} FROM w LEFT JOIN d ON d.Country_Code = w.Country AND d.Year = w.Year"""
+
+_MEASURE = "CASE WHEN NOT isnan(TRY_CAST({0} AS FLOAT)) THEN CAST(TRY_CAST({0} AS FLOAT) AS DOUBLE) END"
+
+GOLD_VALUE_SOURCES_SQL = f"""WITH w AS ({_who_clean(value=_MEASURE.format("Numeric"))}),
+kept AS (
+  SELECT Indicator, Country, Year, Value, landing_file FROM w
+  UNION ALL SELECT Indicator_Code, Country_ISO3, {_int('Year')}, {_MEASURE.format("Value")}, landing_file FROM wdi_rows
+  WHERE {_int('Year')} BETWEEN 2000 AND 2018 AND NOT {WDI_EXCLUDED})
+SELECT Indicator, Country, Year, count(*) AS n_rows, count(*) - count(Value) AS n_missing, avg(coalesce(Value, 0)) AS value,
+  avg(Value) AS value_without_missing, list_sort(list(DISTINCT landing_file)) AS landing_files
+FROM kept WHERE Indicator IN ({", ".join(f"'{c}'" for c in WIDE_CODES)}) GROUP BY Indicator, Country, Year"""
+
 EXPECTED_SQL: dict[str, str] = {
+    "silver_sql_described_panel": SILVER_SQL_DESCRIBED_PANEL_SQL,
+    "wide_panel_with_deaths": WIDE_PANEL_WITH_DEATHS_SQL,
+    "gold_value_sources": GOLD_VALUE_SOURCES_SQL,
     "who_to_bronze": WHO_TO_BRONZE_SQL,
     "wdi_to_bronze": WDI_TO_BRONZE_SQL,
     "overdoses_to_bronze": OVERDOSES_TO_BRONZE_SQL,

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.payloads import ENTITY_MAP, VARIABLE_MAP, parse_json_map
-from strata.functions.values import is_number, lenient_long
+from strata.functions.values import is_number, lenient_float, lenient_long, year_tokens
+from strata.operators.filters import filter_range
 from strata.operators.nested import explode_map
 from strata.plans import health
 
+
 def who_data_columns(gho: DataFrame) -> list[str]:
     """The export's own columns, without the landing file and arrival time."""
     return [c for c in gho.columns if c not in ("landing_file", "landed_at", "ingestion_date")]
@@ -124,8 +126,8 @@ def overdose_stale_revisions(docs: DataFrame) -> DataFrame:
     )
 
 
-def overdose_document_problems(docs: DataFrame) -> DataFrame:
-    """Documents that cannot be decoded in full, one row per problem found.
+def _with_problems(docs: DataFrame) -> DataFrame:
+    """The documents with ``problems``, the list of what keeps each from being decoded in full.
 
     ``invalid_json``: a payload is not a JSON object of the declared shape (this
     excludes the other checks); ``unequal_arrays``: a series record has arrays of
@@ -134,7 +136,7 @@ def overdose_document_problems(docs: DataFrame) -> DataFrame:
     """
     ents = parse_json_map("entityKey", ENTITY_MAP)
     vars_ = parse_json_map("variables", VARIABLE_MAP)
-    parsed = docs.select("landing_file", "landed_at", ents.alias("e"), vars_.alias("v"))
+    parsed = docs.select("*", ents.alias("e"), vars_.alias("v"))
     invalid = F.col("e").isNull() | F.col("v").isNull()
     records = F.map_values(F.col("v"))
     unequal = F.exists(
@@ -152,7 +154,17 @@ def overdose_document_problems(docs: DataFrame) -> DataFrame:
             lambda p: p.isNotNull(),
         )
     )
-    return parsed.select("landing_file", "landed_at", F.explode(problems).alias("problem"))
+    return parsed.withColumn("problems", problems).drop("e", "v")
+
+
+def overdose_document_problems(docs: DataFrame) -> DataFrame:
+    """Documents that cannot be decoded in full, one row per problem found."""
+    return _with_problems(docs).select("landing_file", "landed_at", F.explode("problems").alias("problem"))
+
+
+def complete_documents(docs: DataFrame) -> DataFrame:
+    """Documents without any problem, unchanged."""
+    return _with_problems(docs).where(F.size("problems") == 0).drop("problems")
 
 
 def wdi_revisions(wdi: DataFrame) -> DataFrame:
@@ -240,9 +252,14 @@ def gold_join_coverage(wide: DataFrame, deaths: DataFrame) -> DataFrame:
     return out.withColumn("lost_rows", F.col("wide_rows") - F.col("matched_rows"))
 
 
+def malformed_value(code: str, value: str) -> Column:
+    """True for a row, other than a tag row, whose value text is present but not a number; never NULL."""
+    return _not_tag(F.col(code)) & F.col(value).isNotNull() & ~is_number(value)
+
+
 def landing_quarantine(gho: DataFrame, wdi: DataFrame) -> DataFrame:
     """Indicator rows of both CSV feeds whose value text is present but not a number."""
-    who = gho.where(_not_tag(F.col("GHO_CODE")) & F.col("Numeric").isNotNull() & ~is_number("Numeric")).select(
+    who = gho.where(malformed_value("GHO_CODE", "Numeric")).select(
         F.lit("who").alias("feed"),
         "landing_file",
         F.col("GHO_CODE").alias("Indicator"),
@@ -250,7 +267,7 @@ def landing_quarantine(gho: DataFrame, wdi: DataFrame) -> DataFrame:
         F.col("YEAR_CODE").cast("string").alias("Year_text"),
         F.col("Numeric").alias("Value_text"),
     )
-    dev = wdi.where(_not_tag(F.col("Indicator_Code")) & F.col("Value").isNotNull() & ~is_number("Value")).select(
+    dev = wdi.where(malformed_value("Indicator_Code", "Value")).select(
         F.lit("wdi").alias("feed"),
         "landing_file",
         F.col("Indicator_Code").alias("Indicator"),
@@ -293,3 +310,30 @@ def country_feed_coverage(gho: DataFrame, wdi: DataFrame, docs: DataFrame) -> Da
     return out.withColumn(
         "reaches_gold", (F.col("in_who") | F.col("in_wdi")) & F.col("in_overdoses")
     )
+
+
+def gold_value_sources(gho: DataFrame, wdi: DataFrame) -> DataFrame:
+    """Where each selected-indicator value of the wide panel comes from, and what missing values do to it.
+
+    One row per ``(Indicator, Country, Year)``: the rows behind the value, how
+    many of them have no number and so count as 0, the average with and without
+    those, and the landing files in ascending order.
+    """
+    who = health.who_kept_rows(gho).select(
+        F.col("GHO_CODE").alias("Indicator"), F.col("COUNTRY_CODE").alias("Country"),
+        F.explode(year_tokens("YEAR_CODE")).alias("Year"), health.who_value().alias("Value"), "landing_file",
+    )
+    dev = health.wdi_kept_rows(wdi).select(
+        F.col("Indicator_Code").alias("Indicator"), F.col("Country_ISO3").alias("Country"), "Year",
+        lenient_float("Value").alias("Value"), "landing_file",
+    )
+    rows = filter_range(who, "Year", health.YEAR_MIN, health.YEAR_MAX).unionByName(dev)
+    rows = rows.where(F.col("Indicator").isin(*health.SELECTED_INDICATORS))
+    missing = F.col("Value").isNull() | F.isnan("Value")
+    return rows.groupBy("Indicator", "Country", "Year").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(missing).alias("n_missing"),
+        F.avg(health.zero_if_null(F.col("Value")).cast("double")).alias("value"),
+        F.avg(F.when(~missing, F.col("Value").cast("double"))).alias("value_without_missing"),
+        F.sort_array(F.collect_set("landing_file")).alias("landing_files"),
+    )
