@@ -47,8 +47,11 @@ def _parsed(data: bytes) -> bytes:
 
 def _dictionary(texts: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A dictionary trained on a bounded sample of documents; empty where there is too little to train on."""
-    beginnings = texts.select("id", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    sample = [r["text"] for r in beginnings.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS).collect()]
+    place = F.xxhash64("id")
+    # The places are settled on the ids alone, so that each task sends only its few chosen texts.
+    last = texts.select(place.alias("place")).orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
+    chosen = texts.where(place <= F.lit(last)).select("id", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
+    sample = [r["text"] for r in chosen.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS).collect()]
     try:
         samples = [_serialized(ids, end_id) for ids in text_encoder(tokenizer).encode(sample)]
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
