@@ -38,6 +38,7 @@ from strata.tables import TableSpec, read_table, register_table, replace_table,
 # Landing table of each feed.
 LANDING_TABLES = {"who": "gho_rows", "wdi": "wdi_rows", "overdoses": "overdose_documents"}
 PRIOR_TABLE = "health_indicators_prior"
+LATER_DOCUMENTS = "overdose_documents_later"
 
 
 # ----------------------------------------------------------------- plumbing
@@ -62,12 +63,12 @@ def landing_table(spark: SparkSession, data_dir: str, feed_or_table: str) -> Dat
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def landing_opener(data_dir: str, feed: str, max_files_per_trigger: int | None = None):
-    """A function opening the feed's landing table as a stream."""
-    name = LANDING_TABLES[feed]
+def landing_opener(data_dir: str, feed: str, max_files_per_trigger: int | None = None, table: str | None = None):
+    """A function opening the feed's landing table, or another ``table`` of its form, as a stream."""
+    name = table or LANDING_TABLES[feed]
 
     def open_stream(spark: SparkSession) -> DataFrame:
-        schema = landing_table(spark, data_dir, feed).schema
+        schema = landing_table(spark, data_dir, name).schema
         return landing_stream(
             spark, data_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
         )
@@ -176,10 +177,12 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ silver loads
 
 
-def _silver_job(spark: SparkSession, data_dir: str, feeds: tuple[str, ...], layout: Layout | None = None) -> Layout:
+def _silver_job(
+    spark: SparkSession, data_dir: str, feeds: tuple[str, ...], layout: Layout | None = None, table: str | None = None
+) -> Layout:
     layout = layout or new_layout(spark, "-".join(feeds) + "-silver")
     for feed in feeds:
-        stream = landing_opener(data_dir, feed)(spark)
+        stream = landing_opener(data_dir, feed, table=table)(spark)
         landing_to_bronze(spark, layout, feed, stream)
         schema = layout.bronze(feed, stream.schema).schema
         if feed == "overdoses":
@@ -249,6 +252,18 @@ def overdoses_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, layout.overdoses)
 
 
+def overdoses_silver_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths silver table after a second load, which reads only the later documents and updates their country-years."""
+    layout = _silver_job(spark, data_dir, ("overdoses",))
+    try:
+        _silver_job(spark, data_dir, ("overdoses",), layout, table=LATER_DOCUMENTS)
+    except StreamingQueryException as failure:
+        # A refused second load leaves the table as the first wrote it.
+        if DuplicateSourceKeys.__name__ not in str(failure):
+            raise
+    return read_table(spark, layout.overdoses)
+
+
 # ------------------------------------------------------------------- gold
 
 
@@ -377,6 +392,11 @@ def life_expectancy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.life_expectancy_regression(gold_rows(spark, data_dir))
 
 
+def life_expectancy_prediction(spark: SparkSession, data_dir: str, last_training_year: int = 2014) -> DataFrame:
+    """Life expectancy predicted for every gold row by a model of the years up to ``last_training_year``."""
+    return analytics.life_expectancy_prediction(gold_all_indicators(spark, data_dir), last_training_year)
+
+
 def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped by similar indicator profiles."""
     return analytics.country_clusters(gold_rows(spark, data_dir))
@@ -500,6 +520,11 @@ def who_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.who_revisions(landing_table(spark, data_dir, "who"))
 
 
+def indicator_observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state in which an observation of either indicator feed was delivered, with the time it held."""
+    return audits.indicator_observation_history(landing_table(spark, data_dir, "who"), landing_table(spark, data_dir, "wdi"))
+
+
 def wdi_indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development indicator codes with names, row counts and exclusion rule."""
     return audits.wdi_indicator_catalog(landing_table(spark, data_dir, "wdi"))

@@ -176,6 +176,31 @@ OVERDOSES_TO_BRONZE_SQL = "SELECT *, current_date AS ingestion_date FROM overdos
 
 OVERDOSES_TO_SILVER_SQL = f"WITH {CELL_CTES}, {_deaths_ctes()} SELECT Country_Name, Country_Code, Year, {DEATHS_LIST} FROM deaths"
 
+LATER_DEATHS_SQL = OVERDOSES_TO_SILVER_SQL.replace("overdose_documents", "overdose_documents_later")
+OVERDOSES_SILVER_RERUN_SQL = f"""WITH a AS ({OVERDOSES_TO_SILVER_SQL}), b AS ({LATER_DEATHS_SQL}),
+bad AS (SELECT 1 AS x FROM a JOIN (SELECT Year, Country_Code FROM b GROUP BY ALL HAVING count(*) > 1) USING (Year, Country_Code) LIMIT 1)
+SELECT a.* FROM a WHERE EXISTS (SELECT 1 FROM bad) OR NOT EXISTS (SELECT 1 FROM b WHERE b.Year = a.Year AND b.Country_Code = a.Country_Code)
+UNION ALL SELECT b.* FROM a JOIN b ON b.Year = a.Year AND b.Country_Code = a.Country_Code WHERE NOT EXISTS (SELECT 1 FROM bad)
+UNION ALL SELECT b.* FROM b WHERE NOT EXISTS (SELECT 1 FROM bad)
+  AND NOT EXISTS (SELECT 1 FROM a WHERE b.Year = a.Year AND b.Country_Code = a.Country_Code)"""
+
+OBSERVATION_CODES = ("SEX_CODE, AGEGROUP_CODE, GHECAUSES_CODE, CHILDCAUSE_CODE, GBDCHILDCAUSES_CODE, "
+                     "WORLDBANKINCOMEGROUP_CODE, REGION_CODE")
+OBSERVATION_KEY = f"feed, Indicator, Country, Year_text, {OBSERVATION_CODES}"
+INDICATOR_OBSERVATION_HISTORY_SQL = f"""WITH r AS (
+  SELECT 'who' AS feed, GHO_CODE AS Indicator, COUNTRY_CODE AS Country, YEAR_CODE AS Year_text, {OBSERVATION_CODES},
+         landed_at, landing_file, COALESCE(PUBLISHSTATE_CODE = 'PUBLISHED', false) AS published, "Numeric" AS value FROM gho_rows
+  UNION ALL SELECT 'wdi', Indicator_Code, Country_ISO3, Year, NULL, NULL, NULL, NULL, NULL, NULL, NULL, landed_at, landing_file, true, Value FROM wdi_rows),
+d AS (SELECT {OBSERVATION_KEY}, landed_at, landing_file, bool_or(published) AS published,
+        COALESCE(list_sort(list(DISTINCT value) FILTER (WHERE value IS NOT NULL)), []) AS "values"
+      FROM r WHERE NOT COALESCE(starts_with(Indicator, '#'), false) GROUP BY ALL),
+c AS (SELECT *, row_number() OVER w AS n, lag(published) OVER w IS DISTINCT FROM published OR lag("values") OVER w IS DISTINCT FROM "values" AS changed
+      FROM d WINDOW w AS (PARTITION BY {OBSERVATION_KEY} ORDER BY landed_at, landing_file)),
+v AS (SELECT *, CAST(count(*) FILTER (WHERE changed) OVER (PARTITION BY {OBSERVATION_KEY} ORDER BY n) AS INTEGER) AS version FROM c),
+g AS (SELECT {OBSERVATION_KEY}, version, min(landed_at) AS valid_from, published, "values", count(*) AS deliveries FROM v GROUP BY ALL)
+SELECT {OBSERVATION_KEY}, version, valid_from, lead(valid_from) OVER (PARTITION BY {OBSERVATION_KEY} ORDER BY version) AS valid_to,
+       published, "values", deliveries FROM g"""
+
 TABLE_ROW_COUNTS_SQL = f"""WITH {GOLD_CTES},
 descs AS ({INDICATOR_DESCRIPTIONS_SQL.replace('WITH ' + PANEL_CTES + ',', 'WITH ', 1)})
 SELECT 'who_bronze' AS table_name, (SELECT count(*) FROM gho_rows) AS rows
@@ -507,6 +532,8 @@ FROM kept WHERE Indicator IN ({", ".join(f"'{c}'" for c in WIDE_CODES)}) GROUP B
 EXPECTED_SQL: dict[str, str] = {
     "silver_sql_described_panel": SILVER_SQL_DESCRIBED_PANEL_SQL,
     "wide_panel_with_deaths": WIDE_PANEL_WITH_DEATHS_SQL,
+    "overdoses_silver_rerun": OVERDOSES_SILVER_RERUN_SQL,
+    "indicator_observation_history": INDICATOR_OBSERVATION_HISTORY_SQL,
     "gold_value_sources": GOLD_VALUE_SOURCES_SQL,
     "who_to_bronze": WHO_TO_BRONZE_SQL,
     "wdi_to_bronze": WDI_TO_BRONZE_SQL,

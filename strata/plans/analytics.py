@@ -297,6 +297,34 @@ def life_expectancy_regression(gold: DataFrame, groups: int = 64) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, n_rows bigint")
 
 
+def life_expectancy_prediction(gold: DataFrame, last_training_year: int) -> DataFrame:
+    """Least-squares prediction of life expectancy from the other gold measures, for every row.
+
+    The model learns from rows up to ``last_training_year`` whose life expectancy
+    is known (0 marks a filled gap). Measures are standardised first, as their
+    sizes differ by many orders; a missing one counts as average. Without
+    training rows every prediction is NULL.
+    """
+    life = F.col("Life_Expectancy")
+    training = F.coalesce((F.col("Year") <= last_training_year) & (life != 0), F.lit(False))
+    learned = gold.where(training)
+    spread = learned.agg(
+        *[f(_q(c).cast("double")).alias(f"{name}_{c}") for c in PREDICTORS for name, f in (("mean", F.avg), ("dev", F.stddev_pop))]
+    ).first()
+
+    def scaled(c: str) -> Column:
+        if not spread[f"dev_{c}"]:
+            return F.lit(0.0)
+        return F.coalesce((_q(c).cast("double") - spread[f"mean_{c}"]) / spread[f"dev_{c}"], F.lit(0.0))
+
+    model = life_expectancy_regression(learned.select(life, *[scaled(c).alias(c) for c in PREDICTORS]))
+    weights = {r["term"]: r["coefficient"] for r in model.collect()}
+    prediction = F.lit(weights["intercept"]).cast("double")
+    for c in PREDICTORS:
+        prediction = prediction + F.lit(weights[c]).cast("double") * scaled(c)
+    return gold.select("Country", "Year", life, training.alias("training"), prediction.alias("prediction"))
+
+
 def country_clusters(gold: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group countries by their average indicator profile with k-means on standardised features.
 
@@ -309,7 +337,7 @@ def country_clusters(gold: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
     profile = gold.where(F.col("Country").isNotNull()).groupBy("Country").agg(
         *[F.coalesce(F.avg(_q(c).cast("double")), F.lit(0.0)).alias(c) for c in health.GOLD_MEASURES]
-    )
+    ).checkpoint()  # scaling, fitting and assigning each read the profiles
     vec = VectorAssembler(inputCols=list(health.GOLD_MEASURES), outputCol="_raw").transform(profile)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()

@@ -6,7 +6,7 @@ values (bounded by the distinct texts of one key), never whole row lists.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.payloads import ENTITY_MAP, VARIABLE_MAP, parse_json_map
@@ -63,6 +63,42 @@ def bronze_file_audit(gho: DataFrame, wdi: DataFrame, docs: DataFrame) -> DataFr
     return out.withColumn("data_rows", F.col("rows") - F.col("tag_rows"))
 
 
+# Columns that tell apart the observations of an indicator, country and year in the export feed.
+OBSERVATION_CODES = (
+    "SEX_CODE", "AGEGROUP_CODE", "GHECAUSES_CODE", "CHILDCAUSE_CODE", "GBDCHILDCAUSES_CODE", "WORLDBANKINCOMEGROUP_CODE", "REGION_CODE",
+)
+
+
+def indicator_observation_history(gho: DataFrame, wdi: DataFrame) -> DataFrame:
+    """Versions of every observation of both indicator feeds: its successive states, each with the time it held.
+
+    A state is whether any delivered row is published, and the distinct value
+    texts. Rows are reduced to one per observation and file before the windows.
+    """
+    who_rows = gho.where(_not_tag(F.col("GHO_CODE"))).select(
+        F.lit("who").alias("feed"), F.col("GHO_CODE").alias("Indicator"), F.col("COUNTRY_CODE").alias("Country"),
+        F.col("YEAR_CODE").alias("Year_text"), *OBSERVATION_CODES, "landed_at", "landing_file",
+        F.coalesce(F.col("PUBLISHSTATE_CODE") == health.PUBLISHED, F.lit(False)).alias("published"), F.col("Numeric").alias("value"),
+    )
+    wdi_rows = wdi.where(_not_tag(F.col("Indicator_Code"))).select(
+        F.lit("wdi").alias("feed"), F.col("Indicator_Code").alias("Indicator"), F.col("Country_ISO3").alias("Country"),
+        F.col("Year").alias("Year_text"), *[F.lit(None).cast("string").alias(c) for c in OBSERVATION_CODES], "landed_at",
+        "landing_file", F.lit(True).alias("published"), F.col("Value").alias("value"),
+    )
+    key = ["feed", "Indicator", "Country", "Year_text", *OBSERVATION_CODES]
+    deliveries = who_rows.unionByName(wdi_rows).groupBy(*key, "landed_at", "landing_file").agg(
+        F.struct(F.max("published").alias("published"), F.array_sort(F.collect_set("value")).alias("values")).alias("state")
+    )
+    in_order = Window.partitionBy(*key).orderBy("landed_at", "landing_file")
+    changed = (~F.col("state").eqNullSafe(F.lag("state").over(in_order))).cast("int")
+    numbered = deliveries.withColumn("changed", changed).withColumn("version", F.sum("changed").over(in_order).cast("int"))
+    versions = numbered.groupBy(*key, "version").agg(
+        F.min("landed_at").alias("valid_from"), F.first("state").alias("state"), F.count(F.lit(1)).alias("deliveries")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("version"))
+    return versions.select(*key, "version", "valid_from", following.alias("valid_to"), "state.published", "state.values", "deliveries")
+
+
 def silver_duplicate_keys(panel: DataFrame) -> DataFrame:
     """Panel keys holding more than one row, with the spread of their values."""
     out = panel.groupBy("Indicator", "Country", "Year").agg(

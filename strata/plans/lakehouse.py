@@ -182,13 +182,15 @@ def indicators_to_silver(
     return summary
 
 
-def overdoses_to_silver(spark: SparkSession, layout: Layout, bronze_schema: T.StructType) -> dict:
+def overdoses_to_silver(
+    spark: SparkSession, layout: Layout, bronze_schema: T.StructType, replace_keys: bool = False
+) -> dict:
     """Decode new bronze documents and upsert deaths by country and year on ``(Year, Country_Code)``."""
     bronze = layout.bronze("overdoses", bronze_schema)
     target = layout.overdoses
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, target, health.clean_overdoses(batch))
+        upsert(batch.sparkSession, target, health.clean_overdoses(batch), replace_keys=replace_keys)
 
     stream = table_stream(spark, bronze.path, bronze.schema)
     summary = stream_upsert(stream, layout.checkpoint("silver", "overdoses"), handle)
@@ -197,7 +199,7 @@ def overdoses_to_silver(spark: SparkSession, layout: Layout, bronze_schema: T.St
     return summary
 
 
-def silver_to_gold(spark: SparkSession, layout: Layout) -> DataFrame:
+def silver_to_gold(spark: SparkSession, layout: Layout, replace_keys: bool = False) -> DataFrame:
     """Rebuild the wide gold panel, then upsert the joined gold table on ``(Year, Country)``.
 
     Returns the stored joined table.
@@ -208,7 +210,7 @@ def silver_to_gold(spark: SparkSession, layout: Layout) -> DataFrame:
     replace_table(spark, wide_spec, health.gold_health_indicators(panel))
     register_table(spark, layout.database, wide_spec)
     wide = read_table(spark, wide_spec)
-    upsert(spark, all_spec, health.gold_all_indicators(wide, deaths))
+    upsert(spark, all_spec, health.gold_all_indicators(wide, deaths), replace_keys=replace_keys)
     register_table(spark, layout.database, all_spec)
     return read_table(spark, all_spec)
 
@@ -227,8 +229,9 @@ def refresh_all(
     every silver load succeeded. A finished gold stage records which silver
     batches it was built from. Gold is left as it is only while that is still
     the last batch of every feed: a rerun without new landing rows changes
-    nothing, and a rerun after a failed gold stage builds it. ``replace_keys`` is
-    passed on to the indicator loads.
+    nothing, and a rerun after a failed gold stage builds it. With ``replace_keys``
+    the silver and joined gold tables replace every key that new rows carry, so
+    repeated keys never fail a run.
     """
     schemas = {}
     for feed in FEEDS:
@@ -237,7 +240,7 @@ def refresh_all(
         schemas[feed] = layout.bronze(feed, normalize_columns(stream).schema).schema
     for feed in ("who", "wdi"):
         indicators_to_silver(spark, layout, feed, schemas[feed], replace_keys=replace_keys)
-    overdoses_to_silver(spark, layout, schemas["overdoses"])
+    overdoses_to_silver(spark, layout, schemas["overdoses"], replace_keys)
     silver_state = {f"{feed}:{last_applied(spark, layout.checkpoint('silver', feed))}" for feed in FEEDS}
     built_from = layout.path("gold", "built_from")
     try:
@@ -246,7 +249,7 @@ def refresh_all(
         current = False
     if current:
         return read_table(spark, layout.gold_all_indicators)
-    gold = silver_to_gold(spark, layout)
+    gold = silver_to_gold(spark, layout, replace_keys)
     spark.createDataFrame([(s,) for s in sorted(silver_state)], "state string").coalesce(1).write.mode("overwrite").parquet(built_from)
     return gold
 

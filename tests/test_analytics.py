@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import analytics, health
 
@@ -79,3 +80,22 @@ def test_rank_ties_share(spark):
     gold = _gold(spark, [(c, y, le, *[0.0] * (len(cols) - 1)) for c, y, le in rows])
     got = sorted((r.Country, r.rank) for r in analytics.life_expectancy_rank(gold).collect())
     assert got == [("A", 1), ("B", 1), ("C", 3), ("D", 1)]
+
+
+def test_prediction_learns_from_earlier_known_years_only(spark):
+    def rows(later):
+        # Life expectancy is 60 plus twice the adult mortality measure in the training years.
+        known = [("Norland", 2000 + i, 60.0 + 2 * i, float(i)) for i in range(5)]
+        return [*known, ("Norland", 2010, 0.0, 3.0), ("Norland", 2016, later, 10.0)]
+
+    def predict(data):
+        frame = spark.createDataFrame(data, "Country string, Year int, Life_Expectancy double, Adult_Mortality_Rate double")
+        others = [c for c in analytics.PREDICTORS if c != "Adult_Mortality_Rate"]
+        gold = frame.select("*", *[F.lit(1.0).alias(c) for c in others])
+        return {r["Year"]: (r["training"], r["prediction"]) for r in analytics.life_expectancy_prediction(gold, 2014).collect()}
+
+    found = predict(rows(75.0))
+    assert found[2010] == (False, pytest.approx(66)) and found[2016] == (False, pytest.approx(80))
+    assert found[2003] == (True, pytest.approx(66))
+    assert found[2016][1] == pytest.approx(predict(rows(1.0))[2016][1])
+    assert predict(rows(75.0)[5:]) == {2010: (False, None), 2016: (False, None)}

@@ -8,7 +8,7 @@ import pytest
 from strata import jobs, jobs_sql
 from tests.frames import same_rows
 
-TABLES = ("gho_rows", "wdi_rows", "overdose_documents", "health_indicators_prior")
+TABLES = ("gho_rows", "wdi_rows", "overdose_documents", "overdose_documents_later", "health_indicators_prior")
 
 # Jobs whose names differ from their result's name.
 JOB_NAMES = {"refresh_all": "refresh_all_job", "table_row_counts": "table_row_counts_job", "overdoses_to_silver": "overdoses_to_silver_job"}
