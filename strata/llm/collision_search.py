@@ -26,21 +26,26 @@ def _search(ids: np.ndarray, data: np.ndarray, query_ids: np.ndarray, queries: n
     order = np.argsort(places, axis=1)
     places = np.take_along_axis(places, order, axis=1)
     needed, enough = int(COLLISION_SHARE * LINES), 10 * k + int(VERIFIED_SHARE * len(ids))
-    for query_id, query in zip(query_ids, queries):
+    centres = ((queries / np.sqrt((queries * queries).sum(1))[:, None]) @ lines).T
+    # Ends of all queries' windows, line by line, for each width that a query has needed so far.
+    ends_at = lambda shift: np.stack([np.searchsorted(line, c + shift) for line, c in zip(places, centres)], axis=1)
+    middles, windows = ends_at(0), []
+    for i, (query_id, query) in enumerate(zip(query_ids, queries)):
         length = np.sqrt((query * query).sum())
-        centre = (query / length) @ lines
-        width, seen = FIRST_WIDTH, np.zeros(len(ids), np.int64)
-        low = high = np.array([np.searchsorted(line, c) for line, c in zip(places, centre)])
+        step, seen = 0, np.zeros(len(ids), np.int64)
+        low = high = middles[i]
         while True:
-            ends = [(np.searchsorted(line, c - width), np.searchsorted(line, c + width)) for line, c in zip(places, centre)]
-            new_low, new_high = np.array(ends).T
+            if step == len(windows):
+                width = FIRST_WIDTH * WIDENING**step
+                windows.append((ends_at(-width), ends_at(width)))
+            new_low, new_high = (ends[i] for ends in windows[step])
             entered = [part for row, a, b, c, d in zip(order, new_low, low, high, new_high) for part in (row[a:b], row[c:d])]
             seen += np.bincount(np.concatenate(entered), minlength=len(ids))
             low, high = new_low, new_high
             found = np.flatnonzero((seen >= needed) & (ids != query_id))
             if len(found) >= min(enough, len(ids) - 1) or (high - low).min() == len(ids):
                 break
-            width *= WIDENING
+            step += 1
         scores = (data[found] * query).sum(1) / (lengths[found] * length)
         first = best_first(scores, ids[found], k)
         yield found[first], scores[first]
