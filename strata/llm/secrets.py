@@ -18,7 +18,9 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])"
+# "=" belongs to a candidate only as padding at its end, so that the name in NAME=KEY stays outside.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])"
+             r"(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 NEIGHBOUR_CHARACTERS = 40
 MASK = "[secret]"
 
@@ -38,7 +40,11 @@ MEASURES = ("length", "digits", "distinct", "case_changes", "digit_changes", "co
 
 
 def _any_of(words: tuple[str, ...]) -> str:
-    return "(?i)(?:" + "|".join(words) + ")"
+    return "(?i:" + "|".join(words) + ")"
+
+
+# A name that speaks of a secret, such as token, API_KEY or secret_key_id.
+SECRET_NAME = _any_of(SECRET_WORDS) + r"(?:s|[_-][\w-]{0,30})?"
 
 
 def with_measures(findings: DataFrame) -> DataFrame:
@@ -58,38 +64,58 @@ def with_measures(findings: DataFrame) -> DataFrame:
         "in_path": flag(before.rlike(r"[/\\.]$") | after.rlike(r"^[/\\.][A-Za-z0-9]") | text.rlike("/.*/")),
         "assigned": flag(before.rlike("[=:]\\s*[\"']?$")),
         "quoted": flag(before.rlike("[\"'`]$")),
-        "secret_word": flag(before.rlike(_any_of(SECRET_WORDS) + r"\W{0,6}$")),
+        "secret_word": flag(before.rlike(SECRET_NAME + r"\W{0,6}$")),
         "harmless_word": flag(near.rlike(r"\b" + _any_of(HARMLESS_WORDS) + r"\b")),
     }
     return findings.select("*", *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in measures.items()])
 
 
-def example_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
+def cut_candidates(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row per candidate of every text: the other columns, ``place`` (from 0), ``candidate``, ``before`` and ``after``."""
+    others = [F.col(c) for c in texts.columns if c != text_col]
+    # The text is split ahead of the rows' multiplication, once for all of its candidates.
+    split = texts.where(F.col(text_col).rlike(CANDIDATE)).select(
+        *others, F.split(text_col, CANDIDATE).alias("sides"), F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("found")
+    )
+    end = lambda column, i: F.right(F.get(F.col(column), F.col("place") + i), F.lit(NEIGHBOUR_CHARACTERS))
+    # What stands before reaches back over the last candidate, which may be this one's name.
+    before = F.concat_ws("", end("sides", -1), end("found", -1), end("sides", 0))
+    return split.select("*", F.posexplode("found").alias("place", "candidate")).select(
+        *others, "place", "candidate", F.right(before, F.lit(NEIGHBOUR_CHARACTERS)).alias("before"),
+        F.left(F.get("sides", F.col("place") + 1), F.lit(NEIGHBOUR_CHARACTERS)).alias("after"),
+    )
+
+
+def example_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     """Labelled findings to start from: invented keys in the places where keys stand, and invented harmless look-alikes.
 
-    Every value is derived from a row number. Replace or extend them with
-    reviewed findings of your own: ``candidate``, ``before``, ``after``, ``label``.
+    Every value is derived from a row number, and cut out of its text as
+    ``find_secrets`` does. Replace or extend them with reviewed findings of your
+    own: ``candidate``, ``before``, ``after``, ``label``.
     """
     number = F.col("id").cast("string")
     pick = lambda words, salt: F.element_at(F.array(*map(F.lit, words)), (F.pmod(F.hash("id", F.lit(salt)), F.lit(len(words))) + 1).cast("int"))
     sha1, md5 = F.sha1(number.cast("binary")), F.md5(number.cast("binary"))
-    mixed = F.regexp_replace(F.base64(F.unhex(F.sha2(number.cast("binary"), 256))), "[+/=]", "")
-    key = F.when(F.col("id") % 3 == 0, mixed).when(F.col("id") % 3 == 1, F.substring(mixed, 1, 24)).otherwise(sha1)
-    key = F.when(F.col("id") % 7 == 0, F.upper(key)).otherwise(key)
+    padded = F.base64(F.unhex(F.sha2(number.cast("binary"), 256)))
+    mixed = F.regexp_replace(padded, "[+/=]", "")
+    form = F.pmod(F.hash("id", F.lit(11)), F.lit(6))
+    key = F.when(form == 0, mixed).when(form == 1, F.substring(mixed, 1, 24)).when(form == 2, F.upper(F.substring(mixed, 1, 20)))
+    key = key.when(form == 3, padded).when(form == 4, F.upper(sha1)).otherwise(sha1)
     name = F.concat_ws("_", pick(DICTIONARY, 1), pick(DICTIONARY, 2), pick(DICTIONARY, 3), F.lit("2024"), F.pmod("id", F.lit(90)))
-    secret = F.concat(pick(("with ", "and the ", "", "set "), 4), pick(SECRET_WORDS, 5), pick((" = \"", "=", ": ", " = '", "=\""), 6))
+    secret = F.concat(pick(("with ", "and the ", "", "set ", "export APP_", "/page?"), 4), pick(SECRET_WORDS, 5),
+                      pick((" = \"", "=", ": ", " = '", "=\"", "="), 6))
     shown = F.when(F.col("id") % 7 == 0, F.upper(secret)).otherwise(secret)
-    harmless = F.concat(pick(HARMLESS_WORDS, 7), pick((" ", ": ", "=", " \""), 8))
-    kind = F.pmod("id", F.lit(8))
-    examples = spark.range(rows).select(
-        F.when(kind < 4, key).when(kind == 4, name).when(kind == 5, md5).otherwise(sha1).alias("candidate"),
-        F.when(kind < 4, shown).when(kind == 4, pick((" see ", "name = \"", "open "), 9)).when(kind == 5, F.lit("/files/static/"))
-        .otherwise(harmless).alias("before"),
-        F.when(kind < 4, pick(("\" and", " then", "'", "\"!!"), 10)).when(kind == 5, F.lit("/page.html")).otherwise(F.lit(" in"))
-        .alias("after"),
-        (kind < 4).cast("double").alias("label"),
-    )
-    return examples
+    prose = F.concat(pick(DICTIONARY, 12), F.lit(" "), pick(("of ", "and ", "with ", "", "is ", "\n"), 13))
+    harmless = F.concat(pick(("in ", "", "/page?"), 14), pick(HARMLESS_WORDS, 7), pick((" ", ": ", "=", " \""), 8))
+    kind = F.pmod("id", F.lit(10))
+    is_key = kind < 6
+    value = F.when(is_key, key).when(kind == 6, name).when(kind == 7, md5).otherwise(sha1)
+    before = F.when(kind < 4, shown).when(is_key, prose).when(kind == 6, pick((" see ", "name = \"", "open ", "name=", "token for "), 9))
+    before = before.when(kind == 7, F.lit("/files/static/")).otherwise(harmless)
+    after = F.when(kind < 4, pick(("\" and", " then", "'", "\"!!", "&page=2", "\n"), 10)).when(kind == 7, F.lit("/page.html"))
+    after = after.otherwise(pick((" in", " and the", "\n", ". "), 15))
+    texts = spark.range(rows).select(F.concat(before, value, after).alias("text"), is_key.cast("double").alias("label"))
+    return cut_candidates(texts).select("candidate", "before", "after", "label")
 
 
 def fit_secret_forest(findings: DataFrame, seed: int = 0) -> PipelineModel:
@@ -114,15 +140,8 @@ def find_secrets(
     texts have no candidates; rows that repeat each other report the same ones;
     ids may be null. An empty table gives an empty result.
     """
-    sides = F.split(text_col, CANDIDATE)
-    side = lambda i: F.get(F.col("sides"), i)
-    found = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
-        F.col(id_col), _key(id_col, text_col).alias("row_key"), sides.alias("sides"),
-        F.posexplode(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0))).alias("place", "candidate"),
-    ).select(
-        id_col, "row_key", "place", "candidate", F.right(side(F.col("place")), F.lit(NEIGHBOUR_CHARACTERS)).alias("before"),
-        F.left(side(F.col("place") + 1), F.lit(NEIGHBOUR_CHARACTERS)).alias("after"),
-    )
+    texts = docs.select(F.col(id_col), _key(id_col, text_col).alias("row_key"), F.col(text_col).alias("whole_text"))
+    found = cut_candidates(texts, "whole_text")
     score = vector_to_array("probability")[1]
     scored = forest.transform(with_measures(found)).withColumn("score", score)
     return scored.select(id_col, "row_key", "place", "candidate", "score", (F.col("score") >= threshold).alias("is_secret"))

@@ -43,6 +43,19 @@ def test_secrets_are_told_from_checksums_and_masked(spark):
     assert sorted((str(r.doc_id), str(r.text), r.candidate) for r in masked.collect()) == want
 
 
+def test_secrets_without_quotes_or_names_are_found(spark):
+    # Credentials below are made up for this test.
+    key, mixed, digest = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "q7RtZk2LmX9vBc4WnY8sHd3F", "da39a3ee5e6b4b0d3255bfef95601890afd80709"
+    texts = [f"token={key}", f"export API_KEY={mixed}\n", f"https://host.example/list?page=2&access_key={key}&sort=up", f"SECRET_KEY_ID={mixed}==",
+             f"MY_SERVICE_2_PRODUCTION_TOKEN={key}", f"they wrote {mixed} on the wall", f"commit={digest}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    forest = fit_secret_forest(example_findings(spark))
+    secrets = {(r.doc_id, r.candidate) for r in find_secrets(docs, forest).where("is_secret").collect()}
+    assert secrets == {(0, key), (1, mixed), (2, key), (3, mixed + "=="), (4, key), (5, mixed)}
+    masked = {r.doc_id: r.text for r in mask_secrets(docs, forest).collect()}
+    assert masked[1] == f"export API_KEY={MASK}\n" and masked[6] == texts[6]
+
+
 def test_every_participant_gets_their_side(spark):
     # Turns made up for this test.
     rows = [(1, 0, "system", "Be kind."), (1, 2, "Bo", "Fine."), (1, 1, "Ann", "Hello?"), (1, 3, "Cy", None), (1, None, "Ann", "late"),
