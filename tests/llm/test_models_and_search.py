@@ -56,6 +56,20 @@ def test_secrets_without_quotes_or_names_are_found(spark):
     assert masked[1] == f"export API_KEY={MASK}\n" and masked[6] == texts[6]
 
 
+def test_secrets_of_any_length_are_found(spark):
+    # Credentials below are made up for this test.
+    long_key = "".join("q7RtZk2LmX9vBc4WnY8s+d3F/aPu6TgJ"[i * 7 % 32] + "hV5eKx0N"[i * i % 8] for i in range(400))
+    letters = "qRtZkLmXvBcWnYsHdFgPjTw"
+    texts = [f"the file holds {long_key} and", f"token={long_key}", f'password: "{letters}"', "password=kT9#vq2L and kT9#vq2Lx", "db_password: 'Rx7mQ2pz'",
+             "The password: required, as ever", "the key: patience", "a monk, 12 keys"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    forest = fit_secret_forest(example_findings(spark))
+    secrets = {(r.doc_id, r.candidate) for r in find_secrets(docs, forest).where("is_secret").collect()}
+    assert secrets == {(0, long_key), (1, long_key), (2, letters), (3, "kT9#vq2L"), (4, "Rx7mQ2pz")}
+    masked = [r.text for r in mask_secrets(docs, forest).orderBy("doc_id").collect()]
+    assert masked[0] == f"the file holds {MASK} and" and masked[3] == f"password={MASK} and kT9#vq2Lx" and masked[5:] == texts[5:]
+
+
 def test_every_participant_gets_their_side(spark):
     # Turns made up for this test.
     rows = [(1, 0, "system", "Be kind."), (1, 2, "Bo", "Fine."), (1, 1, "Ann", "Hello?"), (1, 3, "Cy", None), (1, None, "Ann", "late"),
