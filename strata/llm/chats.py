@@ -7,11 +7,11 @@ known by name. System turns stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
-PART_TURNS = 256  # turns of one example; longer dialogues continue in the next
+PART_TURNS = 256  # turns of one example; longer dialogues continue in the next, which repeats what it needs of the earlier ones
 
 
 def rotate_perspectives(
@@ -26,6 +26,11 @@ def rotate_perspectives(
     ``text`` that hold the participant's own words). A participant is any
     speaker but the system one.
 
+    Every part after the first begins with the conversation's opening system
+    turns and the last words spoken in the part before, which are not trained on
+    again. Turns without number may belong anywhere, so only the opening is repeated
+    before them.
+
     Turns are ordered by number, then speaker and text; those without a number
     form a last part (null). A null speaker is a user without name and takes no
     perspective; a null text is an empty one. Rows without conversation can't be
@@ -42,6 +47,20 @@ def rotate_perspectives(
     speakers = rows.where(F.col("speaker") != SYSTEM).select(*[F.col(c).alias(f"its_{c}") for c in key],
                                                             F.col("speaker").alias("participant")).distinct()
     parts = rows.groupBy(*key, "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "content"))).alias("turns"))
+
+    spoken = lambda t: ~t["speaker"].eqNullSafe(F.lit(SYSTEM))
+    first_spoken = F.array_position(F.transform("turns", spoken), True)
+    opening = F.when(first_spoken == 0, F.col("turns")).otherwise(F.slice("turns", 1, (first_spoken - 1).cast("int")))
+    ends = parts.select(*[F.col(c).alias(f"head_{c}") for c in [*key, "part"]], opening.alias("opening"),
+                        F.slice(F.filter("turns", spoken), -1, 1).alias("last"))
+    in_order = Window.partitionBy(*[f"head_{c}" for c in key]).orderBy(F.col("head_part").asc_nulls_last())
+    last = F.lag("last").over(in_order)
+    last = F.when(F.col("head_part").isNull(), F.slice(last, 1, 0)).otherwise(last)
+    head = F.concat(F.first("opening").over(in_order), last)
+    heads = ends.select(*[f"head_{c}" for c in [*key, "part"]], head.alias("repeated")).where("repeated is not null")
+    parts = parts.join(heads, [F.col(c).eqNullSafe(F.col(f"head_{c}")) for c in [*key, "part"]], "left")
+    repeated = F.coalesce("repeated", F.slice("turns", 1, 0))
+    parts = parts.select(*key, "part", F.concat(repeated, "turns").alias("turns"), F.size(repeated).alias("n_repeated"))
     told = parts.join(speakers, [F.col(c).eqNullSafe(F.col(f"its_{c}")) for c in key])
 
     own = lambda t: F.coalesce(t["speaker"] == F.col("participant"), F.lit(False))
@@ -53,13 +72,13 @@ def rotate_perspectives(
     told = told.withColumn("messages", messages)
     text = F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(tail))), "")
     # Running length of the markup, and the ranges of the assistant's words in it.
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
+    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
 
     def extend(state, m):
         start, size = state["at"] + F.length(head(m)), F.length(m["content"])
         span = F.array(F.struct(start.alias("start"), size.alias("length")))
-        spans = F.when(m["role"] == "assistant", F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((start + size + len(tail)).alias("at"), spans.alias("spans"))
+        spans = F.when((m["role"] == "assistant") & (state["n"] >= F.col("n_repeated")), F.concat(state["spans"], span)).otherwise(state["spans"])
+        return F.struct((state["n"] + 1).alias("n"), (start + size + len(tail)).alias("at"), spans.alias("spans"))
 
     trained = F.aggregate("messages", nothing, extend)["spans"]
     return told.select("conversation", "part", "participant", "messages", text.alias("text"), trained.alias("trained"))

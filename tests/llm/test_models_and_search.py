@@ -85,6 +85,20 @@ def test_every_participant_gets_their_side(spark):
     assert rotate_perspectives(turns.limit(0)).count() == 0
 
 
+def test_later_parts_of_a_dialogue_repeat_its_opening(spark):
+    # Turns made up for this test.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "system", "Be brief.")] + [(1, i, ("Ann", "Bo")[i % 2], f"t{i}") for i in range(2, 600)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.part, r.participant): r for r in rotate_perspectives(turns).collect()}
+    assert set(got) == {(part, who) for part in range(3) for who in ("Ann", "Bo")}
+    for part in (1, 2):
+        first = part * 256
+        assert [m.content for m in got[part, "Ann"].messages[:4]] == ["Be kind.", "Be brief.", f"t{first - 1}", f"t{first}"]
+    for who, rest in (("Ann", 0), ("Bo", 1)):
+        trained = [r.text[s.start : s.start + s.length] for part in range(3) for r in [got[part, who]] for s in r.trained]
+        assert trained == [f"t{i}" for i in range(2, 600) if i % 2 == rest]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(4)
