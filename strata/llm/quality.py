@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from strata.llm.words import split_words, text_slices, word_hashes
 
 PASSAGE_WORDS = 128
-TRAINING_DOCUMENTS = 6000  # labelled documents that a model is fitted on, at most, and
-TRAINING_PASSAGES = 64  # evenly spaced passages of each
+TRAINING_DOCUMENTS = 6000  # labelled documents that a model is fitted on, at most, each with all its passages
 ENCODED, ATTENTION = 12, 8
 EPOCHS, RATE = 400, 0.03
 
@@ -118,7 +117,7 @@ class AttentionModel:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> AttentionModel:
-    """Fit on labelled documents, ``TRAINING_DOCUMENTS`` of them at most, drawn by a hash of the id.
+    """Fit on whole labelled documents, ``TRAINING_DOCUMENTS`` of them at most, drawn by a hash of the id.
 
     Null ids and labels are ignored; of a repeated id the highest label counts.
     Without any labelled document the model is not fitted and scores are arbitrary.
@@ -132,7 +131,6 @@ def fit_quality_model(
             for part in text_slices(batch, "text"):
                 rows, owner = passage_measures(part.column("text"))
                 bags = np.split(rows, np.flatnonzero(np.diff(owner)) + 1)
-                bags = [bag[np.unique(np.linspace(0, len(bag) - 1, TRAINING_PASSAGES).astype(int))] for bag in bags]
                 data = pa.array([bag.astype("<f4").tobytes() for bag in bags], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id").cast(pa.string()), part.column("label"), data],
                                                  ["id", "label", "passages"])

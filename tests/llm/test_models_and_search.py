@@ -28,6 +28,15 @@ def test_quality_of_unseen_documents(spark):
     assert keep_good(docs.limit(0), model).count() == 0
 
 
+def test_one_bad_passage_of_a_long_document_is_learned(spark):
+    plain, bad = "the quiet river runs past old stone houses " * 16, "BUY CHEAP GOLD NOW!! " * 32  # 128 words each
+    text = lambda i: plain * (1 if i % 3 else 3) + (bad if i % 2 else plain) + plain * 130
+    docs = spark.createDataFrame([(i, text(i)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = score_quality(docs, fit_quality_model(docs, labels)).where("doc_id >= 40").collect()
+    assert len(scores) == 20 and all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scores)
+
+
 def test_secrets_are_told_from_checksums_and_masked(spark):
     # Credentials below are made up for this test.
     key, digest = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "da39a3ee5e6b4b0d3255bfef95601890afd80709"
