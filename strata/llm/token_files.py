@@ -31,7 +31,7 @@ from strata.llm.words import text_slices
 
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 1000  # documents, and
-SAMPLE_CHARACTERS = 10_000  # leading characters of each, that the dictionary is trained on
+SAMPLE_STRETCHES, STRETCH_CHARACTERS = 10, 1000  # stretches spread over the whole of each, that the dictionary is trained on
 BLOCK_BYTES = 1 << 20
 
 
@@ -45,12 +45,20 @@ def _parsed(data: bytes) -> bytes:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4").tobytes()
 
 
+def _spread_stretches(text: Column) -> Column:
+    """Evenly spaced stretches of a long text, from its beginning to its end; a shorter text whole."""
+    room = F.length(text) - STRETCH_CHARACTERS
+    starts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_STRETCHES - 1)), lambda i: F.floor(room * i / (SAMPLE_STRETCHES - 1)).cast("int") + 1)
+    stretches = F.transform(starts, lambda start: F.substring(text, start, F.lit(STRETCH_CHARACTERS)))
+    return F.when(F.length(text) > SAMPLE_STRETCHES * STRETCH_CHARACTERS, F.array_join(stretches, " ")).otherwise(text)
+
+
 def _dictionary(texts: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A dictionary trained on a bounded sample of documents; empty where there is too little to train on."""
     place = F.xxhash64("id")
     # The places are settled on the ids alone, so that each task sends only its few chosen texts.
     last = texts.select(place.alias("place")).orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
-    chosen = texts.where(place <= F.lit(last)).select("id", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
+    chosen = texts.where(place <= F.lit(last)).select("id", _spread_stretches(F.col("text")).alias("text"))
     sample = [r["text"] for r in chosen.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS).collect()]
     try:
         samples = [_serialized(ids, end_id) for ids in text_encoder(tokenizer).encode(sample)]

@@ -93,6 +93,18 @@ def test_token_files_round_trip(spark, docs, rows, scratch):
     assert [r.id for r in read_document(spark, scratch, 8).collect()] == [8]
 
 
+def test_token_dictionary_knows_later_text(spark, scratch):
+    draw = random.Random(3)
+    some = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    shared = some(300)  # stands in every text, but only after its first 10,000 characters
+    rows = [(i, some(1600) + " " + " ".join([shared] * 10)) for i in range(60)] + [(100 + i, shared) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    write_token_files(docs.repartition(4), scratch, tokenizer_file(), end_id=2)
+    block = spark.read.parquet(f"{scratch}/ids").where("last = 102").first()
+    sizes = np.diff([0, *block.ends])[-3:]
+    assert (sizes < np.array(block.tokens[-3:])).all()  # under half of the two bytes that a token takes
+
+
 def test_packing_keeps_every_token_once(docs):
     draw = random.Random(2)
     lengths = [draw.choice([1, 128, 1024, draw.randint(1, 4000)]) for _ in range(300)]
