@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from strata.jobs import work_area
 from strata.llm.chats import rotate_perspectives
 from strata.llm.collision_search import nearest_by_collisions
+from strata.llm.collocations import collocations
+from strata.llm.line_copies import remove_line_copies
 from strata.llm.mixing import mix_sources, word_count
 from strata.llm.near_copies import near_copies
 from strata.llm.packing import pack_documents
@@ -24,6 +26,7 @@ from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.secrets import example_findings, find_secrets, fit_secret_forest
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.tree_search import exact_top_k
+from strata.llm.whitening import fit_whitening, usable_vectors, whiten
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +108,40 @@ def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 5 nearest by cosine for every fiftieth embedding, among all others."""
     return nearest_by_collisions(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two to four words that keep together most in each language of the documents."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, how many go because later documents share them, and a digest of what is left."""
+    kept = remove_line_copies(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, whose entries are first made whole numbers.
+
+    An entry c becomes ``floor(64 c) + 1,000,000``. ``deviation`` is the exact squared
+    distance from the mean, in units of 1/n (null where it passes 64 bits). Vectors
+    that are not as long as most take no part.
+    """
+    rows = usable_vectors(table(spark, data_dir, "embeddings")).select("vec_id", "embedding")
+    sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size"))
+    usual = (sizes.first() or [0])[0]
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    rows = rows.where(F.size("embedding") == usual).select("vec_id", whole.alias("embedding"))
+    model = fit_whitening(rows)
+    names = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], names)
+    sums = F.array(*[F.lit(s).cast("decimal(38)") for s in model.sums])
+    apart = F.zip_with("embedding", sums, lambda x, s: x.cast("decimal(19)") * F.lit(model.n).cast("decimal(18)") - s)
+    squared = F.aggregate(apart, F.lit(0).cast("decimal(38)"), lambda total, x: (total + x * x).cast("decimal(38)"))
+    measured = rows.select("vec_id", squared.try_cast("long").alias("deviation"), "embedding")
+    each = whiten(measured, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.get(F.array(*[F.lit(float(x)) for x in model.explained]), F.col("place"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
