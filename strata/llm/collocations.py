@@ -16,6 +16,7 @@ Two phrases that share a slot cost needless counting, never a wrong count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ from strata.llm.words import mix, text_slices
 MIN_COUNT = 30
 MAX_WORDS = 4
 SHARDS = 3
+COUNTS = "key long, size byte, since byte, n long"
 SLOTS = 1 << 24  # one byte each
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -43,19 +45,20 @@ _BETWEEN_WORDS[[*np.flatnonzero(_ENDS_PIECE), 0x20, 0x09]] = True
 
 
 class Words(NamedTuple):
-    """Words of some texts in order: the distinct ones, the number of each one in them, and the piece it stands in."""
+    """Words of texts of one language in order: the distinct ones, the number of each one in them, and the piece it stands in."""
 
+    lang: str
     distinct: pa.Array
     codes: np.ndarray
     pieces: np.ndarray
 
 
-def split_pieces(column: pa.Array) -> Words:
+def split_pieces(column: pa.Array, lang: str) -> Words:
     """Lower-case A to Z and split texts into pieces at ``.,;:!?`` and U+000A to U+000D, and those into words at space and tab."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
-        return Words(pa.array([], pa.large_string()), np.zeros(0, np.int64), np.zeros(0, np.int32))
+        return Words(lang, pa.array([], pa.large_string()), np.zeros(0, np.int64), np.zeros(0, np.int32))
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = _LOWER[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]]
     new_text = np.zeros(len(data) + 1, bool)
@@ -70,7 +73,7 @@ def split_pieces(column: pa.Array) -> Words:
     words = pa.Array.from_buffers(
         pa.large_string(), len(starts), [None, pa.py_buffer(limits), pa.py_buffer(letters)]
     ).dictionary_encode()
-    return Words(words.dictionary, np.asarray(words.indices).astype(np.int64), pieces)
+    return Words(lang, words.dictionary, np.asarray(words.indices).astype(np.int64), pieces)
 
 
 def _occurrences(words: Words, keys: np.ndarray, since: np.ndarray, longest: int) -> Iterator:
@@ -88,15 +91,20 @@ def _occurrences(words: Words, keys: np.ndarray, since: np.ndarray, longest: int
         key = mix(prefix[at] * _BASE + keys[words.codes[at + size]])
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray]]:
-    """Words of one language at a time, with a 64-bit hash of language and word for each distinct one."""
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Words, np.ndarray]]:
+    """Words of one language at a time, with 64-bit hashes of the language and of language and word for each distinct one."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             for lang in pc.unique(part.column("lang")).to_pylist():
-                words = split_pieces(part.column("text").filter(pc.equal(part.column("lang"), lang)))
-                head = lang.encode() + b"\0"
-                hashed = [xxh3_64_intdigest(head + word) for word in words.distinct.cast(pa.large_binary()).to_pylist()]
-                yield lang, words, np.array(hashed, np.uint64)
+                words = split_pieces(part.column("text").filter(pc.equal(part.column("lang"), lang)), lang)
+                head = xxh3_64_intdigest(lang.encode())
+                hashed = [xxh3_64_intdigest(word, head) for word in words.distinct.cast(pa.large_binary()).to_pylist()]
+                yield head, words, np.array(hashed, np.uint64)
+
+
+def _counts(key: np.ndarray, size: int, since: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    columns = [key.view(np.int64), np.full(len(key), size, np.int8), since.astype(np.int8), n.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "size", "since", "n"])
 
 
 def _marked(phrases: DataFrame) -> np.ndarray:
@@ -112,52 +120,91 @@ def _marked(phrases: DataFrame) -> np.ndarray:
 
 
 def _frequent_keys(texts: DataFrame, min_count: int, max_words: int, shards: int) -> DataFrame:
-    """``(key, n)`` of every phrase that occurs at least ``min_count`` times, from cyclic scans of the shards."""
+    """``(key, n)`` of every phrase that occurs at least ``min_count`` times, from cyclic scans of the shards.
+
+    The number of all words of a language is the count of its empty phrase. A phrase
+    can only reach the threshold if one of the shards holds its share of it. A second
+    table of fixed size holds the slots of such phrases, so the others are never
+    added up over several shards.
+    """
     spark = texts.sparkSession
-    since, last_start, scan = np.zeros(SLOTS, np.uint8), 1, 0
-    still_counted = spark.createDataFrame([], "key long, size byte, since byte, n long")
-    complete = []
+    since, likely = np.zeros(SLOTS, np.uint8), np.zeros(SLOTS, bool)
+    last_start, scan, scans, complete = 1, 0, [], []
     while scan < last_start + shards - 1:
         scan += 1
         table = spark.sparkContext.broadcast(since)
 
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan, table=table) -> Iterator[pa.RecordBatch]:
-            for _, words, keys in _by_language(batches):
+            for language, words, keys in _by_language(batches):
+                if scan <= shards:
+                    yield _counts(np.array([language], np.uint64), 0, np.ones(1), np.array([len(words.codes)]))
                 for size, _, key, began in _occurrences(words, keys, table.value, max_words):
                     counted = scan < began.astype(np.int64) + shards
                     key, first, n = np.unique(key[counted], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)), pa.array(np.full(len(key), size, np.int8)),
-                         pa.array(began[counted][first].astype(np.int8)), pa.array(n.astype(np.int64))],
-                        ["key", "size", "since", "n"],
-                    )
+                    yield _counts(key, size, began[counted][first], n)
 
         shard = texts.where(F.col("shard") == (scan - 1) % shards).select("lang", "text")
-        found = shard.mapInArrow(count, still_counted.schema)
-        tally = stored(still_counted.union(found).groupBy("key", "size", "since").agg(F.sum("n").alias("n")))
-        frequent = tally.where((F.col("n") >= min_count) & (F.col("size") < max_words))
-        new = _marked(frequent) & (since == 0)
+        found = shard.mapInArrow(count, COUNTS).groupBy("key", "size", "since").agg(F.sum("n").alias("n"))
+        scans = [*scans, stored(found)][-shards:]
+        likely |= _marked(scans[-1].where(F.col("n") * shards >= min_count))
+        chosen = spark.sparkContext.broadcast(likely)
+
+        def choose(batches: Iterator[pa.RecordBatch], chosen=chosen) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(chosen.value[np.asarray(batch.column("key")) & (SLOTS - 1)]))
+
+        counted = reduce(DataFrame.union, scans).where(F.col("since") > scan - shards).mapInArrow(choose, COUNTS)
+        frequent = stored(counted.groupBy("key", "size", "since").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+        new = _marked(frequent.where(F.col("size").between(1, max_words - 1))) & (since == 0)
         if new.any():
             since[new] = last_start = scan + 1
-        ended = F.col("since") + shards - 1 <= scan
-        complete.append(tally.where(ended & (F.col("n") >= min_count)).select("key", "n"))
-        still_counted = tally.where(~ended)
+        complete.append(frequent.where(F.col("since") == scan - shards + 1).select("key", "n"))
         table.unpersist()
-    everything = complete[0]
-    for part in complete[1:]:
-        everything = everything.union(part)
-    return everything
+        chosen.unpersist()
+    return reduce(DataFrame.union, complete)
+
+
+def _spelled(texts: DataFrame, keys: DataFrame, max_words: int, shards: int) -> DataFrame:
+    """``(lang, key, phrase, n_words)`` of the given phrases, each looked up in the first shards that hold it."""
+    spark, found, missing = texts.sparkSession, [], keys.select("key")
+    inner = _marked(keys).astype(np.uint8)
+    for shard in range(shards):
+        tables = spark.sparkContext.broadcast((inner, _marked(missing)))
+
+        def spell(batches: Iterator[pa.RecordBatch], tables=tables) -> Iterator[pa.RecordBatch]:
+            inner, wanted = tables.value
+            for language, words, hashed in _by_language(batches):
+                rows = [(words.lang, language - (language >> 63 << 64), "", 0)]
+                for size, at, key, _ in _occurrences(words, hashed, inner, max_words):
+                    hit = wanted[key & np.uint64(SLOTS - 1)]
+                    key, first = np.unique(key[hit], return_index=True)
+                    codes = words.codes[at[hit][first][:, None] + np.arange(size)]
+                    used, places = np.unique(codes, return_inverse=True)
+                    distinct = words.distinct.take(pa.array(used)).to_pylist()
+                    phrases = [" ".join([distinct[c] for c in phrase]) for phrase in places.reshape(codes.shape).tolist()]
+                    rows += zip([words.lang] * len(key), key.view(np.int64).tolist(), phrases, [size] * len(key))
+                kinds = [pa.string(), pa.int64(), pa.string(), pa.int32()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["lang", "key", "phrase", "n_words"])
+
+        part = texts.where(F.col("shard") == shard).select("lang", "text")
+        part = part.mapInArrow(spell, "lang string, key long, phrase string, n_words int").distinct().join(missing, "key")
+        found.append(stored(part))
+        missing = stored(missing.join(found[-1], "key", "left_anti"))
+        tables.unpersist()
+        if missing.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
 
 def frequent_phrases(
     docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
     shards: int = SHARDS,
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Every phrase of up to ``max_words`` words that a language holds at least ``min_count`` times, with its exact count.
 
-    Returns ``(lang, phrase, n_words, n)`` (words lower-cased and joined by one
-    space; overlapping occurrences all count; a phrase never crosses the end of
-    a piece or text) and ``(lang, n)``, the number of all words of each language.
+    Returns ``(lang, phrase, n_words, n)``: words lower-cased and joined by one
+    space; overlapping occurrences all count; a phrase never crosses the end of a
+    piece or text. The empty phrase of a language stands for all its words.
     A null language is ``und``; null and empty texts have no words; repeated rows
     count as often as they stand there; an empty table gives empty results.
     Phrases are counted by 64-bit hashes: two different ones of a corpus with n
@@ -171,26 +218,7 @@ def frequent_phrases(
     dealt.write.partitionBy("shard").parquet(folder)
     texts = spark.read.schema("lang string, text string, shard int").parquet(folder)
     keys = stored(_frequent_keys(texts, min_count, max_words, shards))
-    marks = spark.sparkContext.broadcast(_marked(keys).astype(np.uint8))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, hashed in _by_language(batches):
-            rows = [(lang, None, None, 0, len(words.codes))]
-            distinct = words.distinct.to_pylist()
-            for size, at, key, _ in _occurrences(words, hashed, marks.value, max_words):
-                key, first = np.unique(key, return_index=True)
-                frequent = marks.value[key & np.uint64(SLOTS - 1)] > 0
-                codes = words.codes[at[first[frequent]][:, None] + np.arange(size)]
-                phrases = (" ".join([distinct[c] for c in phrase]) for phrase in codes.tolist())
-                rows += zip([lang] * len(codes), key[frequent].view(np.int64).tolist(), phrases, [size] * len(codes), [0] * len(codes))
-            names = ["lang", "key", "phrase", "n_words", "n"]
-            kinds = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    spelled = texts.select("lang", "text").mapInArrow(spell, "lang string, key long, phrase string, n_words int, n long")
-    spelled = stored(spelled.groupBy("lang", "key", "phrase", "n_words").agg(F.sum("n").alias("words")))
-    phrases = spelled.where("key is not null").join(keys, "key").select("lang", "phrase", "n_words", "n")
-    return phrases, spelled.where("key is null").select("lang", F.col("words").alias("n"))
+    return _spelled(texts, keys, max_words, shards).join(keys, "key").select("lang", "phrase", "n_words", "n")
 
 
 def collocations(
@@ -208,8 +236,8 @@ def collocations(
     language) and ``score``. See :func:`frequent_phrases` for what counts as a
     phrase and for odd input.
     """
-    phrases, totals = frequent_phrases(docs, lang_col, text_col, min_count, max_words, shards)
-    phrases = stored(phrases)
+    phrases = stored(frequent_phrases(docs, lang_col, text_col, min_count, max_words, shards))
+    totals = phrases.where("n_words = 0").select("lang", "n")
     words, longer = F.split("phrase", " "), phrases.where("n_words >= 2")
     part = lambda start, size: F.array_join(F.slice(words, start, size), " ")
     cuts = longer.select("lang", "phrase", "n_words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("k"))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 # Latin letters, then ASCII punctuation: byte-level BPE always parts a word between the two.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
-REMEMBERED_WORDS = 3 << 19
+REMEMBERED_WORDS = 3 << 17  # about 80 MB of memory in each worker
 
 # The character that stands for each byte in the vocabulary: its own where that is visible, else from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
