@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 from strata.operators.columns import normalize_columns, stamp_ingestion_date
 from strata.plans import health
 from strata.sources.files import csv_stream, json_stream, table_stream
-from strata.streaming.ingest import append_to_table, fan_out, last_applied, stream_upsert
-from strata.tables import TableSpec, check_upsert, create_if_absent, read_table, register_table, replace_table, upsert
+from strata.streaming.ingest import append_to_table, last_applied, merge_batches, stream_upsert
+from strata.tables import TableSpec, create_if_absent, read_table, register_table, replace_table, upsert
 
 log = logging.getLogger(__name__)
 
@@ -142,13 +142,15 @@ def indicators_to_silver(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     max_files_per_trigger: int | None = None,
     replace_keys: bool = False,
+    on_write: Callable[[str], None] | None = None,
 ) -> dict:
     """Clean new bronze rows of an indicator feed and upsert them into silver.
 
     Each micro-batch is cleaned once and feeds two upserts: the panel on
     ``(Indicator, Year, Country)`` and the descriptions on ``Indicator``. Both
-    are checked before either is written, so a batch that one table refuses
-    leaves both as they were. With ``replace_keys`` the batch's rows replace
+    are merged before either is written, so a batch that one table refuses
+    leaves both as they were, and a run that stops between or after the writes
+    can be repeated (see :func:`strata.streaming.ingest.merge_batches`). With ``replace_keys`` the batch's rows replace
     whatever the tables hold for their keys, which feeds that send repeated keys
     again need.
     """
@@ -156,26 +158,9 @@ def indicators_to_silver(
     bronze = layout.bronze(feed, bronze_schema)
     panel, descriptions = layout.health_indicators, layout.descriptions
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-
-        def check(b: DataFrame, _: int) -> None:
-            if not replace_keys:
-                check_upsert(session, panel, health.panel_rows(b))
-                check_upsert(session, descriptions, health.indicator_descriptions(b))
-
-        fan_out(
-            transform(batch),
-            batch_id,
-            [
-                check,
-                lambda b, _: upsert(session, panel, health.panel_rows(b), replace_keys=replace_keys),
-                lambda b, _: upsert(session, descriptions, health.indicator_descriptions(b), replace_keys=replace_keys),
-            ],
-        )
-
     stream = table_stream(spark, bronze.path, bronze.schema, max_files_per_trigger=max_files_per_trigger)
-    summary = stream_upsert(stream, layout.checkpoint("silver", feed), handle)
+    targets = [(panel, health.panel_rows), (descriptions, health.indicator_descriptions)]
+    summary = merge_batches(stream, layout.checkpoint("silver", feed), transform, targets, replace_keys, on_write)
     for spec in (panel, descriptions):
         create_if_absent(spark, spec)
         register_table(spark, layout.database, spec)
@@ -189,11 +174,9 @@ def overdoses_to_silver(
     bronze = layout.bronze("overdoses", bronze_schema)
     target = layout.overdoses
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, target, health.clean_overdoses(batch), replace_keys=replace_keys)
-
     stream = table_stream(spark, bronze.path, bronze.schema)
-    summary = stream_upsert(stream, layout.checkpoint("silver", "overdoses"), handle)
+    checkpoint = layout.checkpoint("silver", "overdoses")
+    summary = merge_batches(stream, checkpoint, health.clean_overdoses, [(target, lambda rows: rows)], replace_keys)
     create_if_absent(spark, target)
     register_table(spark, layout.database, target)
     return summary

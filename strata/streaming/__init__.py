@@ -4,8 +4,9 @@ from strata.streaming.ingest import (
     BatchHandler,
     append_to_table,
     fan_out,
+    merge_batches,
     run_available,
     stream_upsert,
 )
 
-__all__ = ["BatchHandler", "append_to_table", "fan_out", "run_available", "stream_upsert"]
+__all__ = ["BatchHandler", "append_to_table", "fan_out", "merge_batches", "run_available", "stream_upsert"]

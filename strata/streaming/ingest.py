@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from strata.tables import TableSpec, publish_staged, stage_upsert
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -112,3 +114,51 @@ def fan_out(batch: DataFrame, batch_id: int, sinks: Sequence[BatchHandler]) -> N
             sink(cached, batch_id)
     finally:
         cached.unpersist()
+
+
+def merge_batches(
+    stream: DataFrame,
+    checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame],
+    targets: Sequence[tuple[TableSpec, Callable[[DataFrame], DataFrame]]],
+    replace_keys: bool = False,
+    on_write: Callable[[str], None] | None = None,
+) -> dict:
+    """Upsert each micro-batch into one or more tables, so that a run stopped at any point can be repeated.
+
+    ``transform`` makes the batch's rows, once; each target is a table and a
+    function that picks its rows from them. The merged rows of all tables are
+    staged beside the checkpoint first, then the batch is noted as staged, and
+    only then are the tables written. A batch that the stream replays after a
+    failure is merged again if no table was touched, and otherwise only written
+    again from what was staged: its rows never meet themselves in the tables. So
+    a batch is applied exactly once, repeated keys included, and one that any
+    table refuses changes none of them.
+
+    ``on_write`` is told the name of each table after it is written. Only the
+    last batch stays staged.
+    """
+    folder = f"{checkpoint.rstrip('/')}/staged"
+
+    def staged_batch(session: SparkSession) -> int | None:
+        try:
+            noted = session.read.schema("batch_id long").parquet(f"{folder}/complete").first()
+        except AnalysisException:
+            return None
+        return noted and noted[0]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if staged_batch(session) != batch_id:
+            stage = lambda spec, pick: lambda rows, _: stage_upsert(
+                session, spec, pick(rows), f"{folder}/{spec.name}", replace_keys=replace_keys
+            )
+            fan_out(transform(batch), batch_id, [stage(spec, pick) for spec, pick in targets])
+            note = session.createDataFrame([(int(batch_id),)], "batch_id long").coalesce(1)
+            note.write.mode("overwrite").parquet(f"{folder}/complete")
+        for spec, _ in targets:
+            publish_staged(session, spec, f"{folder}/{spec.name}")
+            if on_write:
+                on_write(spec.name)
+
+    return stream_upsert(stream, checkpoint, handle)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import check_unique_matches, merge_rows, replace_keys_rows
+from strata.operators.merge import merge_rows, replace_keys_rows
 
 
 @dataclass(frozen=True)
@@ -175,6 +175,33 @@ def _write(df: DataFrame, spec: TableSpec, dynamic: bool) -> None:
     writer.parquet(spec.path)
 
 
+def _merged(spark: SparkSession, spec: TableSpec, source: DataFrame, evolve: bool, replace_keys: bool) -> DataFrame | None:
+    """What an upsert leaves of the partitions that ``source`` touches (of the whole table, if they are not in its keys)."""
+    if not spec.keys:
+        raise ValueError(f"table {spec.name} has no merge keys")
+    create_if_absent(spark, spec)
+    stored = _stored(spark, spec, merge_schema=evolve)
+    if stored is None or stored.isEmpty():
+        # Nothing stored yet: every source row is an insert.
+        extra = [c for c in source.columns if c not in spec.columns]
+        if extra and not evolve:
+            raise ValueError(f"source columns {extra} are not in table {spec.name}")
+        target = spark.createDataFrame([], spec.schema)
+        return target.unionByName(source.select(*[F.col(f"`{c}`") for c in source.columns]), allowMissingColumns=True)
+    target = _aligned(stored, spec)
+    if _by_partition(spec):
+        values = _touched(source, spec)
+        if not values:
+            return None
+        target = target.where(_partition_filter(values, spec))
+    merge = replace_keys_rows if replace_keys else merge_rows
+    return merge(target, source, spec.keys, evolve=evolve)
+
+
+def _by_partition(spec: TableSpec) -> bool:
+    return bool(spec.partition_by) and all(p in spec.keys for p in spec.partition_by)
+
+
 def upsert(
     spark: SparkSession,
     spec: TableSpec,
@@ -190,33 +217,12 @@ def upsert(
     source is replaced by the source rows. ``evolve``: new source columns are
     added to the table.
     """
-    if not spec.keys:
-        raise ValueError(f"table {spec.name} has no merge keys")
-    create_if_absent(spark, spec)
-    stored = _stored(spark, spec, merge_schema=evolve)
-    if stored is None or stored.isEmpty():
-        # Nothing stored yet: every source row is an insert.
-        extra = [c for c in source.columns if c not in spec.columns]
-        if extra and not evolve:
-            raise ValueError(f"source columns {extra} are not in table {spec.name}")
-        target = spark.createDataFrame([], spec.schema)
-        aligned = target.unionByName(source.select(*[F.col(f"`{c}`") for c in source.columns]), allowMissingColumns=True)
-        _write(aligned, spec, dynamic=bool(spec.partition_by))
-        return
-    target = _aligned(stored, spec)
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        by_partition = bool(spec.partition_by) and all(p in spec.keys for p in spec.partition_by)
-        if by_partition:
-            values = _touched(source, spec)
-            if not values:
-                return
-            target = target.where(_partition_filter(values, spec))
-        if replace_keys:
-            merged = replace_keys_rows(target, source, spec.keys, evolve=evolve)
-        else:
-            merged = merge_rows(target, source, spec.keys, evolve=evolve)
-        if by_partition:
+        merged = _merged(spark, spec, source, evolve, replace_keys)
+        if merged is None:
+            return
+        if _by_partition(spec):
             _write(merged, spec, dynamic=True)
         else:
             # The result reads the table it replaces: cut the lineage into the
@@ -226,11 +232,27 @@ def upsert(
         source.unpersist()
 
 
-def check_upsert(spark: SparkSession, spec: TableSpec, source: DataFrame) -> None:
-    """Raise if an upsert of ``source`` would match a stored row with several source rows; writes nothing."""
-    stored = _stored(spark, spec)
-    if stored is not None:
-        check_unique_matches(_aligned(stored, spec), source, spec.keys)
+def stage_upsert(
+    spark: SparkSession, spec: TableSpec, source: DataFrame, folder: str, evolve: bool = False, replace_keys: bool = False
+) -> None:
+    """Write what :func:`upsert` would put into the table to ``folder`` instead; :func:`publish_staged` then finishes it.
+
+    All that can be refused is refused here, so several tables can be staged
+    before any of them changes.
+    """
+    merged = _merged(spark, spec, source, evolve, replace_keys)
+    if merged is None:
+        merged = spark.createDataFrame([], spec.schema)
+    _conform(merged, spec).write.mode("overwrite").parquet(folder)
+
+
+def publish_staged(spark: SparkSession, spec: TableSpec, folder: str) -> None:
+    """Put staged rows in place of the partitions, or the table, that they were merged from.
+
+    The staged rows stay as they are, so publishing again after a failure gives
+    the same table.
+    """
+    _write(spark.read.parquet(folder), spec, dynamic=_by_partition(spec))
 
 
 def replace_table(spark: SparkSession, spec: TableSpec, df: DataFrame) -> None:

@@ -40,6 +40,31 @@ def test_a_refused_batch_changes_neither_table(spark, scratch):
     assert read_table(spark, layout.descriptions).count() == 2
 
 
+@pytest.mark.parametrize("stop_after", ["health_indicators", "indicator_descriptions"])
+def test_a_batch_with_repeated_keys_is_applied_once_however_often_it_stops(spark, scratch, stop_after):
+    layout = Layout(scratch, f"t_stopped_{stop_after}")
+    schema = "GHO_CODE string, GHO_DISPLAY string, PUBLISHSTATE_CODE string, YEAR_CODE string, COUNTRY_CODE string, " \
+             "SEX_CODE string, Numeric string, Display_Value string"
+    bronze = layout.bronze("who", spark.createDataFrame([], schema).schema)
+    row = lambda text, value, year="2005": ("TST_ONE", text, "PUBLISHED", year, "QAA", None, value, None)
+    spark.createDataFrame([row("a", "1"), row("b", "2"), row("b", "2"), row("b", "3", "2006")], schema).write.parquet(bronze.path)
+
+    def stop(table):
+        if table == stop_after:
+            raise OSError("the cluster went away")
+
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="the cluster went away"):
+            indicators_to_silver(spark, layout, "who", bronze.schema, on_write=stop)
+    written = []
+    indicators_to_silver(spark, layout, "who", bronze.schema, on_write=written.append)
+    indicators_to_silver(spark, layout, "who", bronze.schema, on_write=written.append)
+    assert written == ["health_indicators", "indicator_descriptions"]  # the last run found nothing new
+    panel = sorted((r.Year, r.Value) for r in read_table(spark, layout.health_indicators).collect())
+    assert panel == [(2005, 1.0), (2005, 2.0), (2005, 2.0), (2006, 3.0)]
+    assert sorted(r.Description for r in read_table(spark, layout.descriptions).collect()) == ["a", "b"]
+
+
 def test_one_country_is_its_own_cluster(spark):
     columns = ", ".join(f"`{c}` double" for c in health.GOLD_MEASURES)
     gold = spark.createDataFrame([("Norland", *[1.0] * len(health.GOLD_MEASURES))], f"Country string, {columns}")
