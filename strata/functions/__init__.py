@@ -7,7 +7,6 @@ from strata.functions.values import (
     lenient_float,
     lenient_int,
     lenient_long,
-    null_safe_key,
     starts_with_any,
     utc_date,
     year_span,
@@ -32,7 +31,6 @@ __all__ = [
     "lenient_float",
     "lenient_int",
     "lenient_long",
-    "null_safe_key",
     "parse_json_map",
     "starts_with_any",
     "utc_date",

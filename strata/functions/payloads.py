@@ -32,7 +32,19 @@ ENTITY_MAP = T.MapType(T.StringType(), ENTITY_SCHEMA)
 VARIABLE_MAP = T.MapType(T.StringType(), VARIABLE_SCHEMA)
 
 
+_END = "end of text"
+
+
 def parse_json_map(c: Column | str, map_type: T.MapType) -> Column:
-    """JSON text to ``map<string, struct>``; malformed text gives NULL, undeclared fields are ignored."""
+    """JSON text to ``map<string, struct>``; undeclared fields are ignored.
+
+    Text that is not exactly one valid JSON object gives NULL, also where an object
+    is followed by anything else. The JSON reader stops at the end of the first
+    value, so the text is read as the first of two entries of an array, and both
+    must be found.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(col, map_type, {"mode": "PERMISSIVE"})
+    closed = F.concat(F.lit("["), col, F.lit(f', {{"{_END}": null}}]'))
+    entries = F.from_json(closed, T.ArrayType(map_type), {"mode": "PERMISSIVE"})
+    whole = (F.size(entries) == 2) & F.map_contains_key(F.get(entries, F.lit(1)), F.lit(_END))
+    return F.when(whole, F.get(entries, F.lit(0)))

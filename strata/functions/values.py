@@ -20,9 +20,13 @@ def _col(c: Column | str) -> Column:
 def lenient_float(c: Column | str) -> Column:
     """Text to a 32-bit float; malformed text (``n/a``, ``1,234.5``, empty) gives NULL.
 
-    ``try_cast`` keeps the behaviour independent of the session's ANSI setting.
+    A number is written in decimal digits, with a point or an exponent if need be.
+    The type letters of program code (``5f``, ``12D``), which a cast would accept, do
+    not make one. ``try_cast`` keeps the behaviour independent of the session's ANSI
+    setting.
     """
-    return _col(c).try_cast("float")
+    text = _col(c)
+    return F.when(~text.cast("string").rlike("[0-9.][dDfF]\\s*$"), text.try_cast("float"))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -88,8 +92,3 @@ def contains_any(c: Column | str, parts: Iterable[str]) -> Column:
     col = _col(c)
     tests = [col.contains(p) for p in parts]
     return reduce(lambda x, y: x | y, tests, F.lit(False))
-
-
-def null_safe_key(*cols: Column | str) -> Column:
-    """One struct of the given columns, usable as a grouping or join key in which NULL equals NULL."""
-    return F.struct(*[_col(c) for c in cols])

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from strata.operators.merge import DuplicateSourceKeys, merge_rows
 from strata.operators.relational import panel_join, sql_over_views
-from strata.plans import analytics, audits, health
+from strata.plans import analytics, audits, health, timelines
 from strata.plans.lakehouse import (
     Layout,
     indicators_to_silver,
     landing_to_bronze,
     overdoses_to_silver,
     refresh_all,
+    sync_series,
     table_row_counts,
 )
 from strata.sources.files import landing_stream
@@ -110,19 +111,23 @@ def wdi_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.panel_rows(health.clean_world_bank(landing_table(spark, data_dir, "wdi")))
 
 
-def silver_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver panel: the export feed's rows, then the development feed's rows upserted on the panel key.
+def _both_feeds(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The first feed's panel rows with the second's upserted on the panel key.
 
     Where the second feed can't be merged, as a stored row would match several
     of its rows, the panel stays as the first feed left it.
     """
-    first = who_silver_rows(spark, data_dir)
     try:
-        return merge_rows(first, wdi_silver_rows(spark, data_dir), health.PANEL_KEYS)
+        return merge_rows(first, second, health.PANEL_KEYS)
     except DuplicateSourceKeys:
         return first
 
 
+def silver_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver panel: the export feed's rows, then the development feed's rows upserted on the panel key."""
+    return _both_feeds(who_silver_rows(spark, data_dir), wdi_silver_rows(spark, data_dir))
+
+
 def silver_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deaths silver table, decoded from all documents in one batch."""
     return health.clean_overdoses(landing_table(spark, data_dir, "overdoses"))
@@ -593,9 +598,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff=None) ->
     cut = F.col("landed_at") <= F.lit(cutoff)
 
     def build(who, wdi, docs):
-        panel = merge_rows(
-            health.panel_rows(health.clean_who(who)), health.panel_rows(health.clean_world_bank(wdi)), health.PANEL_KEYS
-        )
+        panel = _both_feeds(health.panel_rows(health.clean_who(who)), health.panel_rows(health.clean_world_bank(wdi)))
         return health.gold_all_indicators(health.gold_health_indicators(panel), health.clean_overdoses(docs))
 
     layout = new_layout(spark, "gold-incremental")
@@ -655,3 +658,84 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country code, the feeds that carry it and whether it can reach the gold join."""
     return audits.country_feed_coverage(*[landing_table(spark, data_dir, f) for f in ("who", "wdi", "overdoses")])
+
+
+# ------------------------------------------------------------ values in time
+
+
+def deaths_panel_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths of each landed document with the indicator values in force when it landed."""
+    return timelines.deaths_panel_as_known(*[landing_table(spark, data_dir, f) for f in ("who", "wdi", "overdoses")])
+
+
+def value_versions_in_force_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a life expectancy and a development indicator of a country-year both stood unchanged."""
+    return timelines.value_versions_in_force_together(*[landing_table(spark, data_dir, f) for f in ("who", "wdi")])
+
+
+def silver_series_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver indicator series of both feeds, each equal to its newest delivery; withdrawn observations are gone."""
+    layout = new_layout(spark, "series")
+    for feed in ("who", "wdi"):
+        sync_series(spark, layout, feed, landing_opener(data_dir, feed)(spark))
+    return read_table(spark, layout.indicator_series).select(*health.PANEL_COLUMNS)
+
+
+def who_silver_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both silver tables of the export after a load that stopped twice part-way and was run again each time."""
+    layout = new_layout(spark, "who-recovery")
+    exports = landing_opener(data_dir, "who")(spark)
+    landing_to_bronze(spark, layout, "who", exports)
+    schema = layout.bronze("who", exports.schema).schema
+
+    def stop_after(name: str):
+        def stop(table: str) -> None:
+            if table == name:
+                raise InterruptedError(f"stopped after {name}")
+
+        return stop
+
+    for name in (layout.health_indicators.name, layout.descriptions.name):
+        try:
+            indicators_to_silver(spark, layout, "who", schema, on_write=stop_after(name))
+        except StreamingQueryException as failure:
+            if f"stopped after {name}" not in str(failure):
+                raise
+    for _ in range(2):
+        indicators_to_silver(spark, layout, "who", schema)
+    tables = [("indicators", layout.health_indicators), ("descriptions", layout.descriptions)]
+    rows = [read_table(spark, spec).select(F.lit(name).alias("table_name"), "*") for name, spec in tables]
+    return rows[0].unionByName(rows[1], allowMissingColumns=True)
+
+
+def indicator_means_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every export indicator per year by region, by income group, by both and overall."""
+    return analytics.indicator_means_by_group(landing_table(spark, data_dir, "who"))
+
+
+def life_expectancy_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of falling life expectancy per country, with the change in deaths over each."""
+    return analytics.life_expectancy_declines(gold_all_indicators(spark, data_dir))
+
+
+def indicator_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every silver indicator with life expectancy."""
+    return analytics.indicator_screening(health_indicators_silver(spark, data_dir))
+
+
+def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming monitor: each feed's landings in bursts at least 12 hours apart."""
+    area = work_area(spark, "bursts")
+    streams = {feed: landing_opener(data_dir, feed)(spark) for feed in LANDING_TABLES}
+    return monitors.delivery_bursts(spark, streams, f"{area}/state", f"{area}/_checkpoint")
+
+
+def observations_to_date_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different observations each indicator feed delivered per day and up to that day."""
+    area = work_area(spark, "observations")
+    keys = {"who": health.WHO_NATURAL_KEY, "wdi": ("Indicator_Code", "Country_ISO3", "Year")}
+    streams = {}
+    for feed, key in keys.items():
+        stream = landing_opener(data_dir, feed)(spark)
+        streams[feed] = (stream.where(F.coalesce(~F.col(key[0]).startswith("#"), F.lit(True))), key)
+    return monitors.observations_to_date(spark, streams, f"{area}/state", f"{area}/_checkpoint")

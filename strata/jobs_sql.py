@@ -529,7 +529,83 @@ SELECT Indicator, Country, Year, count(*) AS n_rows, count(*) - count(Value) AS
   avg(Value) AS value_without_missing, list_sort(list(DISTINCT landing_file)) AS landing_files
 FROM kept WHERE Indicator IN ({", ".join(f"'{c}'" for c in WIDE_CODES)}) GROUP BY Indicator, Country, Year"""
 
+_KNOWN = ", ".join(
+    f"""(SELECT avg(CAST(v.Value AS DOUBLE)) FROM kept v WHERE v.Indicator = '{code}' AND v.Country = d.Country_Code AND v.Year = d.Year
+      AND v.landed_at = (SELECT max(u.landed_at) FROM kept u WHERE u.Indicator = '{code}' AND u.Country = d.Country_Code AND u.Year = d.Year
+                         AND u.landed_at <= a.landed_at)) AS {name}""" for code, name in GOLD_NAMES)
+DEATHS_PANEL_AS_KNOWN_SQL = f"""WITH {CELL_CTES}, {_deaths_ctes('landing_file')},
+kept AS (SELECT Indicator, Country, Year, Value, landed_at FROM ({WHO_CLEAN}) WHERE Indicator IN ({", ".join(f"'{c}'" for c in WIDE_CODES)})
+  UNION ALL SELECT Indicator, Country, Year, Value, landed_at FROM ({WDI_CLEAN}) WHERE Indicator IN ({", ".join(f"'{c}'" for c in WIDE_CODES)}))
+SELECT d.landing_file, a.landed_at, d.Country_Name, d.Country_Code, d.Year, {DEATHS_LIST}, {_KNOWN}
+FROM deaths d JOIN (SELECT landing_file, max(landed_at) AS landed_at FROM overdose_documents GROUP BY 1) a USING (landing_file)"""
+
+VALUE_VERSIONS_IN_FORCE_TOGETHER_SQL = f"""WITH h AS (SELECT * FROM ({INDICATOR_OBSERVATION_HISTORY_SQL}) WHERE published)
+SELECT l.Country, l.Year_text, r.Indicator, l."values" AS life_expectancy_values, r."values" AS indicator_values,
+  greatest(l.valid_from, r.valid_from) AS held_from,
+  nullif(least(coalesce(l.valid_to, TIMESTAMPTZ '9999-01-01'), coalesce(r.valid_to, TIMESTAMPTZ '9999-01-01')), TIMESTAMPTZ '9999-01-01') AS held_to
+FROM h l JOIN h r ON l.Country = r.Country AND l.Year_text = r.Year_text
+WHERE l.feed = 'who' AND l.Indicator = 'WHOSIS_000001' AND (l.SEX_CODE IS NULL OR l.SEX_CODE = 'BTSX') AND r.feed = 'wdi'
+  AND r.Indicator IN ('NY.GDP.PCAP.CD', 'BX.TRF.PWKR.CD.DT', 'EN.ATM.CO2E.LF.ZS', 'GFDD.OI.02', 'SE.TER.GRAD.HL.ZS')
+  AND greatest(l.valid_from, r.valid_from) < least(coalesce(l.valid_to, TIMESTAMPTZ '9999-01-01'), coalesce(r.valid_to, TIMESTAMPTZ '9999-01-01'))"""
+
+
+def _newest_series(clean: str, table: str, code: str, country: str) -> str:
+    """Cleaned rows of the newest delivery of each series, judged on all rows of the table."""
+    return f"""SELECT c.Indicator, c.Country, c.Year, c.Value FROM ({clean}) c
+  JOIN (SELECT {code} AS i, {country} AS k, max(landed_at) AS newest FROM {table} WHERE NOT starts_with({code}, '#') GROUP BY ALL) n
+    ON n.i = c.Indicator AND n.k IS NOT DISTINCT FROM c.Country AND n.newest = c.landed_at"""
+
+
+SILVER_SERIES_SYNC_SQL = f"""{_newest_series(WHO_CLEAN, "gho_rows", "GHO_CODE", "COUNTRY_CODE")}
+UNION ALL {_newest_series(WDI_CLEAN, "wdi_rows", "Indicator_Code", "Country_ISO3")}"""
+
+WHO_SILVER_CRASH_RECOVERY_SQL = f"""WITH c AS ({WHO_CLEAN})
+SELECT 'indicators' AS table_name, Indicator, Country, Year, Value, NULL AS Description FROM c
+UNION ALL SELECT DISTINCT 'descriptions', Indicator, NULL, NULL, NULL, Description FROM c"""
+
+INDICATOR_MEANS_BY_GROUP_SQL = f"""WITH r AS (
+  SELECT r.*, {_int('tok')} AS _year, TRY_CAST("Numeric" AS FLOAT) AS v FROM gho_rows r, unnest(string_split(YEAR_CODE, '-')) AS t(tok) WHERE {WHO_FILTER})
+SELECT GHO_CODE AS Indicator, CAST(_year AS INTEGER) AS Year,
+  CASE grouping(REGION_CODE, WORLDBANKINCOMEGROUP_CODE) WHEN 0 THEN 'region_income' WHEN 1 THEN 'region' WHEN 2 THEN 'income' ELSE 'all' END AS level,
+  REGION_CODE, WORLDBANKINCOMEGROUP_CODE, count(*) AS n_rows, avg(CAST(v AS DOUBLE)) AS mean_value, min(v) AS min_value, max(v) AS max_value
+FROM r WHERE _year BETWEEN 2000 AND 2018 AND v IS NOT NULL AND NOT isnan(v)
+GROUP BY GROUPING SETS ((GHO_CODE, _year, REGION_CODE), (GHO_CODE, _year, WORLDBANKINCOMEGROUP_CODE),
+  (GHO_CODE, _year, REGION_CODE, WORLDBANKINCOMEGROUP_CODE), (GHO_CODE, _year))"""
+
+_CHANGING = ("Life_Expectancy", *[c for _, c in DEATH_COLUMNS])
+LIFE_EXPECTANCY_DECLINES_SQL = f"""WITH g AS ({GOLD_ALL_INDICATORS_SQL}),
+y AS (SELECT Country, Year, {", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" for c in _CHANGING)} FROM g WHERE Life_Expectancy <> 0 GROUP BY ALL),
+f AS (SELECT *, coalesce(Life_Expectancy >= lag(Life_Expectancy) OVER w, true) AS stays FROM y WINDOW w AS (PARTITION BY Country ORDER BY Year)),
+r AS (SELECT *, count(*) FILTER (WHERE stays) OVER (PARTITION BY Country ORDER BY Year) AS run FROM f)
+SELECT Country, min(Year) AS from_year, max(Year) AS to_year, CAST(count(*) - 1 AS INTEGER) AS falls,
+  {", ".join(f"arg_max({c}, Year) - arg_min({c}, Year) AS {c}_change" for c in _CHANGING)}
+FROM r GROUP BY Country, run HAVING count(*) > 1"""
+
+INDICATOR_SCREENING_SQL = f"""WITH s AS ({HEALTH_INDICATORS_SILVER_SQL}),
+c AS (SELECT Indicator, Country, Year, avg(CAST(Value AS DOUBLE)) AS value FROM s WHERE Country IS NOT NULL GROUP BY ALL),
+p AS (SELECT c.*, t.value AS target FROM c LEFT JOIN (SELECT * FROM c WHERE Indicator = 'WHOSIS_000001') t
+      ON t.Country = c.Country AND t.Year = c.Year WHERE c.Indicator <> 'WHOSIS_000001'),
+m AS (SELECT *, CASE WHEN target IS NOT NULL THEN value END AS met, CASE WHEN target IS NOT NULL THEN Country END AS place FROM p)
+SELECT Indicator, count(target) AS n_pairs, count(DISTINCT place) AS countries,
+  CASE WHEN min(met) < max(met) AND min(target) < max(target) THEN corr(met, target) END AS correlation FROM m GROUP BY Indicator"""
+
+DELIVERY_BURSTS_SQL = """WITH r AS (
+  SELECT 'who' AS feed, landing_file, landed_at FROM gho_rows UNION ALL SELECT 'wdi', landing_file, landed_at FROM wdi_rows
+  UNION ALL SELECT 'overdoses', landing_file, landed_at FROM overdose_documents),
+s AS (SELECT *, coalesce(landed_at - lag(landed_at) OVER (PARTITION BY feed ORDER BY landed_at) >= INTERVAL 12 HOURS, false) AS starts FROM r),
+b AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY feed ORDER BY landed_at) AS burst FROM s)
+SELECT feed, min(landed_at) AS first_landed, max(landed_at) AS last_landed, count(DISTINCT landing_file) AS files, count(*) AS rows
+FROM b GROUP BY feed, burst"""
+
 EXPECTED_SQL: dict[str, str] = {
+    "deaths_panel_as_known": DEATHS_PANEL_AS_KNOWN_SQL,
+    "value_versions_in_force_together": VALUE_VERSIONS_IN_FORCE_TOGETHER_SQL,
+    "silver_series_sync": SILVER_SERIES_SYNC_SQL,
+    "who_silver_crash_recovery": WHO_SILVER_CRASH_RECOVERY_SQL,
+    "indicator_means_by_group": INDICATOR_MEANS_BY_GROUP_SQL,
+    "life_expectancy_declines": LIFE_EXPECTANCY_DECLINES_SQL,
+    "indicator_screening": INDICATOR_SCREENING_SQL,
+    "delivery_bursts": DELIVERY_BURSTS_SQL,
     "silver_sql_described_panel": SILVER_SQL_DESCRIBED_PANEL_SQL,
     "wide_panel_with_deaths": WIDE_PANEL_WITH_DEATHS_SQL,
     "overdoses_silver_rerun": OVERDOSES_SILVER_RERUN_SQL,

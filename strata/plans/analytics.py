@@ -347,3 +347,64 @@ def country_clusters(gold: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     assigned = model.transform(scaled).select("Country", F.col("cluster").cast("int").alias("cluster"))
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("countries_in_cluster"))
     return assigned.join(sizes, "cluster").select("Country", "cluster", "countries_in_cluster")
+
+
+def indicator_means_by_group(gho: DataFrame) -> DataFrame:
+    """Mean of every export indicator per year by region, income group, both and overall, from one pass over the rows.
+
+    ``level`` tells a total (``all``, or the column that a level leaves out) from the
+    group of rows that lack a region or income group themselves; both show NULL.
+    Values that are not numbers are left out.
+    """
+    value = health.who_value()
+    rows = health.who_kept_rows(gho).select(
+        F.col("GHO_CODE").alias("Indicator"), F.explode(year_tokens("YEAR_CODE")).alias("Year"), "REGION_CODE",
+        "WORLDBANKINCOMEGROUP_CODE", value.alias("value"),
+    )
+    rows = rows.where(F.col("Year").between(health.YEAR_MIN, health.YEAR_MAX) & F.col("value").isNotNull() & ~F.isnan("value"))
+    always, region, income = ["Indicator", "Year"], "REGION_CODE", "WORLDBANKINCOMEGROUP_CODE"
+    groups = rows.groupingSets([[*always, region], [*always, income], [*always, region, income], always], *always, region, income)
+    level = F.when(F.grouping(region) + F.grouping(income) == 2, "all").when(F.grouping(region) == 1, "income")
+    level = level.when(F.grouping(income) == 1, "region").otherwise("region_income")
+    out = groups.agg(
+        level.alias("level"), F.count(F.lit(1)).alias("n_rows"), F.avg(F.col("value").cast("double")).alias("mean_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+    )
+    return out.select(*always, "level", region, income, "n_rows", "mean_value", "min_value", "max_value")
+
+
+def life_expectancy_declines(gold: DataFrame) -> DataFrame:
+    """Longest runs of falling life expectancy per country, with the change in deaths over each.
+
+    Country-years are first averaged; those without a life expectancy (stored as 0)
+    are skipped, so a fall may span missing years. Each decline starts at the year
+    before its first fall.
+    """
+    measures = ["Life_Expectancy", *[name for _, name in health.DEATH_COLUMNS]]
+    years = gold.where("Life_Expectancy <> 0").groupBy("Country", "Year").agg(*[F.avg(m).alias(m) for m in measures])
+    in_order = Window.partitionBy("Country").orderBy("Year")
+    stays = F.coalesce(F.col("Life_Expectancy") >= F.lag("Life_Expectancy").over(in_order), F.lit(True))
+    runs = years.withColumn("stays", stays.cast("int")).withColumn("run", F.sum("stays").over(in_order))
+    at = lambda pick, m: pick(m, "Year")
+    declines = runs.groupBy("Country", "run").agg(
+        F.min("Year").alias("from_year"), F.max("Year").alias("to_year"), (F.count(F.lit(1)) - 1).cast("int").alias("falls"),
+        *[(at(F.max_by, m) - at(F.min_by, m)).alias(f"{m}_change") for m in measures],
+    )
+    return declines.where("falls > 0").drop("run")
+
+
+def indicator_screening(panel: DataFrame) -> DataFrame:
+    """Correlation of every indicator with life expectancy over the country-years that have both.
+
+    Repeated rows of a country-year are averaged first. The correlation is NULL for
+    fewer than two pairs, or if either side never varies.
+    """
+    cells = indicator_values(panel)
+    target = cells.where(F.col("Indicator") == health.LIFE_EXPECTANCY).select("Country", "Year", F.col("value").alias("target"))
+    pairs = cells.where(F.col("Indicator") != health.LIFE_EXPECTANCY).join(target, ["Country", "Year"], "left")
+    met = lambda c: F.when(F.col("target").isNotNull(), F.col(c))
+    varies = (F.min(met("value")) < F.max(met("value"))) & (F.min("target") < F.max("target"))
+    return pairs.groupBy("Indicator").agg(
+        F.count("target").alias("n_pairs"), F.countDistinct(met("Country")).alias("countries"),
+        F.when(varies, F.corr(met("value"), F.col("target"))).alias("correlation"),
+    )

@@ -173,16 +173,20 @@ def who_value(display_fallback: bool = False) -> Column:
     return F.when(F.col("Numeric").isNotNull(), numeric).otherwise(lenient_float("Display_Value"))
 
 
-def clean_who(bronze: DataFrame, fill_years: bool = False, display_fallback: bool = False) -> DataFrame:
+def clean_who(
+    bronze: DataFrame, fill_years: bool = False, display_fallback: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Export rows to the long panel with descriptions.
 
     Returns ``Indicator, Description, Country, Year, Value``. A year range yields
     its two ends (every covered year with ``fill_years``); the year bound applies
     after the range is split, so ``1998-2001`` yields 2001 only. A missing or
-    malformed value becomes 0. Nothing is deduplicated.
+    malformed value becomes 0. Nothing is deduplicated. ``keep`` names further
+    columns of the input to carry along, in front.
     """
     years = year_span("YEAR_CODE", YEAR_MIN, YEAR_MAX) if fill_years else year_tokens("YEAR_CODE")
     df = who_kept_rows(bronze).select(
+        *keep,
         F.col("GHO_CODE").alias("Indicator"),
         F.col("GHO_DISPLAY").alias("Description"),
         F.col("COUNTRY_CODE").alias("Country"),
@@ -216,14 +220,15 @@ def wdi_kept_rows(bronze: DataFrame) -> DataFrame:
     return exclude_patterns(df, "Indicator_Code", prefixes, suffixes, infixes)
 
 
-def clean_world_bank(bronze: DataFrame) -> DataFrame:
+def clean_world_bank(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Development-indicator rows to the long panel with descriptions.
 
     Returns ``Indicator, Description, Country, Year, Value``; excluded indicator
     families are dropped, a missing or malformed value becomes 0, and nothing is
-    deduplicated.
+    deduplicated. ``keep`` names further columns of the input to carry along, in front.
     """
     return wdi_kept_rows(bronze).select(
+        *keep,
         F.col("Indicator_Code").alias("Indicator"),
         F.col("Indicator_Name").alias("Description"),
         F.col("Country_ISO3").alias("Country"),
@@ -301,7 +306,7 @@ def _cell_rank(cells_value: Column, updated: Column) -> Column:
     )
 
 
-def deaths_by_entity_year(cells: DataFrame) -> DataFrame:
+def deaths_by_entity_year(cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Latest revision per dataset, pivoted to one row per ``(entity_id, year)``.
 
     The winner of each dataset's cell is chosen and pivoted in one aggregation
@@ -315,20 +320,22 @@ def deaths_by_entity_year(cells: DataFrame) -> DataFrame:
         .alias(col)
         for ds, col in DEATH_COLUMNS
     ]
-    return cells.groupBy("entity_id", "year").agg(*aggs)
+    return cells.groupBy(*keep, "entity_id", "year").agg(*aggs)
 
 
-def clean_overdoses(bronze: DataFrame) -> DataFrame:
+def clean_overdoses(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents to deaths by country and year for six causes.
 
     Newest revision per cell, entities joined on id (unknown ids vanish, an id
     with two spellings gives two rows), years 2000–2018, entities with a code
-    only, missing deaths 0.
+    only, missing deaths 0. Documents that differ in a ``keep`` column are decoded
+    apart from each other, and the column is carried along, in front.
     """
-    wide = deaths_by_entity_year(death_cells(bronze))
-    entities = decode_entities(bronze)
-    joined = wide.join(entities, wide["entity_id"] == entities["entityKey"], "inner")
+    wide = deaths_by_entity_year(death_cells(bronze, keep), keep)
+    entities = decode_entities(bronze, keep).distinct().withColumnRenamed("entityKey", "entity_id")
+    joined = wide.join(entities, [*keep, "entity_id"], "inner")
     out = joined.select(
+        *keep,
         F.col("name").alias("Country_Name"),
         F.col("code").alias("Country_Code"),
         lenient_int("year").alias("Year"),

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ from strata.operators.columns import normalize_columns, stamp_ingestion_date
 from strata.plans import health
 from strata.sources.files import csv_stream, json_stream, table_stream
 from strata.streaming.ingest import append_to_table, last_applied, merge_batches, stream_upsert
-from strata.tables import TableSpec, create_if_absent, read_table, register_table, replace_table, upsert
+from strata.tables import TableSpec, create_if_absent, read_table, register_table, replace_groups, replace_table, upsert
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,10 @@ INDICATOR_TRANSFORMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Columns that name a series of each indicator feed: its indicator and country codes.
+SERIES_COLUMNS = {"who": ("GHO_CODE", "COUNTRY_CODE"), "wdi": ("Indicator_Code", "Country_ISO3")}
+
+
 @dataclass(frozen=True)
 class Layout:
     """Paths and database of one lakehouse."""
@@ -74,6 +78,11 @@ class Layout:
             partition_by=("Year",),
         )
 
+    @property
+    def indicator_series(self) -> TableSpec:
+        schema = T.StructType([T.StructField("feed", T.StringType()), *health.PANEL_SCHEMA.fields])
+        return TableSpec("indicator_series", self.path("silver", "indicator_series"), schema, partition_by=("Year",))
+
     @property
     def descriptions(self) -> TableSpec:
         return TableSpec(
@@ -282,6 +291,34 @@ def landing_to_silver_by_file(
     return summary
 
 
+def sync_series(
+    spark: SparkSession, layout: Layout, feed: str, landing: DataFrame, transform: Callable[[DataFrame], DataFrame] | None = None
+) -> dict:
+    """Keep the silver series of an indicator feed equal to the newest delivery of each.
+
+    A series is one indicator of one country, and a delivery all rows that landed at
+    the same moment. A delivery is complete for every series that it carries, even
+    if cleaning drops all of its rows: what it no longer holds leaves the table.
+    Series that it does not carry stay. Of several deliveries in one micro-batch, the
+    newest of each series counts, so it does not matter how many a run takes; a
+    delivery must not be split over batches, and deliveries must arrive in order.
+    """
+    transform, target = transform or INDICATOR_TRANSFORMS[feed], layout.indicator_series
+    code, country = SERIES_COLUMNS[feed]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(~F.col(code).startswith("#"))
+        newest = F.max("landed_at").over(Window.partitionBy(code, country))
+        latest = rows.withColumn("_newest", newest).where("landed_at = _newest").drop("_newest")
+        carried = rows.select(F.lit(feed).alias("feed"), F.col(code).alias("Indicator"), F.col(country).alias("Country"))
+        replace_groups(batch.sparkSession, target, carried, health.panel_rows(transform(latest)).withColumn("feed", F.lit(feed)))
+
+    summary = stream_upsert(landing, layout.checkpoint("series", feed), handle)
+    create_if_absent(spark, target)
+    register_table(spark, layout.database, target)
+    return summary
+
+
 # Declared schema of a deaths document line: both payloads kept as JSON text.
 DOCUMENT_SCHEMA = T.StructType(
     [T.StructField("entityKey", T.StringType()), T.StructField("variables", T.StringType())]

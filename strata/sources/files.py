@@ -7,7 +7,12 @@ caps the files per micro-batch; a file is never split across batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -54,6 +59,49 @@ def csv_stream(
     return _rate(reader, max_files_per_trigger, None).csv(path)
 
 
+def csv_stream_by_name(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None, spare_columns: int = 64
+) -> DataFrame:
+    """Stream new CSV files whose headers differ, each value under the name that its own file's header gives it.
+
+    Columns of ``schema`` that a file lacks are NULL for its rows, and columns that
+    ``schema`` lacks are ignored, wherever they stand. Quotes within quoted fields
+    are doubled; an empty field is NULL; text that does not read as a column's
+    declared type is NULL. A header that names a column twice, or that has more than
+    ``spare_columns`` columns beyond the schema's number, fails the run.
+
+    A file is read by one task, in order: its first record is its header.
+    """
+    width = len(schema) + spare_columns
+    texts = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
+    reader = spark.readStream.schema(texts).option("multiLine", True).option("escape", '"').option("maxColumns", max(20480, width + 1))
+    files = _rate(reader, max_files_per_trigger, None).csv(path)
+    names = schema.names
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, places = None, {}
+        for batch in batches:
+            paths = batch.column("_path").dictionary_encode()
+            code = np.asarray(paths.indices)
+            starts = [0, *(np.flatnonzero(np.diff(code)) + 1).tolist()] if len(code) else []
+            for start, end in zip(starts, [*starts[1:], len(code)]):
+                if paths.dictionary[code[start]].as_py() != current:
+                    current = paths.dictionary[code[start]].as_py()
+                    header = [batch.column(i)[start].as_py() for i in range(width + 1)]
+                    header[0] = (header[0] or "").removeprefix("\ufeff")
+                    places = {name: i for i, name in enumerate(header) if name in names}
+                    if header[width] is not None or len(places) < sum(name in names for name in header):
+                        raise ValueError(f"{current}: its header names a column twice or has over {width} columns")
+                    start += 1
+                rows = batch.slice(start, end - start)
+                nothing = pa.nulls(rows.num_rows, pa.string())
+                yield pa.RecordBatch.from_arrays([rows.column(places[n]) if n in places else nothing for n in names], names)
+
+    by_name = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    found = files.withColumn("_path", F.col("_metadata.file_path")).mapInArrow(bind, by_name)
+    return found.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
+
+
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Batch read of line-delimited JSON, inferring the schema unless one is given."""
     reader = spark.read
@@ -103,10 +151,3 @@ def table_stream(
     """Stream rows appended to a table written by a streaming file sink (an append-only bronze table)."""
     reader = spark.readStream.schema(schema)
     return _rate(reader, max_files_per_trigger, max_bytes_per_trigger).parquet(path)
-
-
-def table_scan(spark: SparkSession, path_or_name: str) -> DataFrame:
-    """A table's current rows, by path or by catalog name."""
-    if "/" in path_or_name or ":" in path_or_name:
-        return spark.read.parquet(path_or_name)
-    return spark.table(path_or_name)

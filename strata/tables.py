@@ -14,6 +14,8 @@ read and rewritten (dynamic partition overwrite); the others keep their files.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_, or_
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -258,3 +260,33 @@ def publish_staged(spark: SparkSession, spec: TableSpec, folder: str) -> None:
 def replace_table(spark: SparkSession, spec: TableSpec, df: DataFrame) -> None:
     """Rebuild the table from a frame that does not read it."""
     _write(df.select(*[F.col(f"`{c}`") for c in df.columns]), spec, dynamic=False)
+
+
+def replace_groups(spark: SparkSession, spec: TableSpec, groups: DataFrame, rows: DataFrame) -> None:
+    """Delete the stored rows of every group in ``groups``, then add ``rows``; doing it again changes nothing.
+
+    ``groups`` has some of the table's columns; a stored row belongs to a group if it
+    equals it in all of them, NULL equal to NULL. Only partitions that lose or gain
+    rows are rewritten, so groups may lose all rows of a partition. The table must be
+    partitioned by one column.
+    """
+    create_if_absent(spark, spec)
+    (partition,) = spec.partition_by
+    groups = groups.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    stored = read_table(spark, spec)
+    same = reduce(and_, [F.col(f"t.`{c}`").eqNullSafe(F.col(f"g.`{c}`")) for c in groups.columns])
+    leaving = stored.alias("t").join(groups.alias("g"), same, "left_semi").select(partition)
+    touched = [v for (v,) in leaving.union(rows.select(partition)).distinct().collect()]
+    one_partition = lambda v: F.col(f"`{partition}`").eqNullSafe(F.lit(v))
+    merged = stored.where(reduce(or_, map(one_partition, touched), F.lit(False))).alias("t").join(groups.alias("g"), same, "left_anti")
+    merged = merged.unionByName(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        filled = {v for (v,) in merged.select(partition).distinct().collect()}
+        if filled:
+            _write(merged, spec, dynamic=True)
+        for value in set(touched) - filled:  # overwriting by partition leaves those alone that get no row
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            spark.createDataFrame([], spec.schema).drop(partition).write.mode("overwrite").parquet(f"{spec.path}/{partition}={folder}")
+    finally:
+        merged.unpersist()
+        groups.unpersist()

@@ -2,6 +2,8 @@
 
 import pytest
 
+from strata.functions.payloads import ENTITY_MAP, parse_json_map
+from strata.functions.values import lenient_float
 from strata.operators import ColumnNameCollision, fix_column_name, normalize_columns
 from strata.plans import health
 
@@ -19,8 +21,8 @@ def test_column_names():
 
 
 def test_normalize_frame(spark):
-    df = spark.createDataFrame([(1, "a", "b")], "`(c0` long, `_c1` string, `c 2` string")
-    assert normalize_columns(df).columns == ["c0", "_c1", "c_2"]
+    df = spark.createDataFrame([(1, "a", "b")], "`Rate (per 1000)` long, `kept_as_is` string, ` )x` string")
+    assert normalize_columns(df).columns == ["Rate_per_1000", "kept_as_is", "_x"]
 
 
 def test_normalize_collision(spark):
@@ -137,3 +139,17 @@ def test_far_apart_year_range_builds_only_wanted_years(spark):
     row = ("A", "d", "PUBLISHED", "2003-99999999", "X", None, "1", None)
     got = health.clean_who(spark.createDataFrame([row], WHO_COLS), fill_years=True)
     assert sorted(r.Year for r in got.collect()) == list(range(2003, 2019))
+
+
+def test_numbers_are_written_without_type_letters(spark):
+    texts = ["5", " 5.5 ", "1e3", "-.5", "5f", "12D", "3.d ", "n/a", "1,234.5", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(lenient_float("t")).collect()] == [5.0, 5.5, 1000.0, -0.5] + [None] * 7
+
+
+def test_json_text_must_be_one_whole_object(spark):
+    good = '{"7": {"name": "Norland", "code": "QNL"}}'
+    texts = [good, f" {good}\n", f"{good} x", f"{good}{good}", f"{good}, {good}", f"{good}] [1", "[1]", "null", "", '{"7":', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    parsed = [r[0] for r in df.select(parse_json_map("t", ENTITY_MAP)).collect()]
+    assert [p is not None for p in parsed] == [True, True] + [False] * 9 and parsed[1]["7"].code == "QNL"

@@ -61,13 +61,12 @@ def test_generic_csv_template(spark, scratch):
 
     os.makedirs(path, exist_ok=True)
     with open(f"{path}/t.csv", "w") as f:
-        f.write("\ncol1,col2,col3\n1,2,3\nx,y,z\n")
+        f.write("\n\nstation,opened\nNorth Quay,1931\n\nMill Lane,closed\n")
     layout = Layout(scratch, "t_csv2")
     stream = csv_stream(spark, folder)
     summary = landing_to_bronze(spark, layout, "wdi", stream)
     rows = read_table(spark, layout.bronze("wdi", stream.schema)).collect()
-    assert summary["count"] == 2 and {"col1", "col2", "col3"} <= set(rows[0].asDict())
-    assert any(r.col1 == "1" for r in rows)
+    assert summary["count"] == 2 and sorted((r.station, r.opened) for r in rows) == [("Mill Lane", "closed"), ("North Quay", "1931")]
 
 
 def test_resent_keys_across_batches(spark, scratch):
