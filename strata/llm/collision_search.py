@@ -19,7 +19,13 @@ COLLISION_SHARE = 0.42  # of the lines on which a vector must fall into the wind
 VERIFIED_SHARE = 0.04  # of a run's vectors verified before the search ends
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors with entries of ordinary size, so that no square is lost; powers of two leave all digits, and cosines, as they are."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def _search(ids: np.ndarray, data: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    data, queries = _scaled(data), _scaled(queries)
     lengths = np.sqrt((data * data).sum(1))
     lines = np.random.default_rng(11).normal(size=(data.shape[1], LINES))
     places = ((data / lengths[:, None]) @ lines).T

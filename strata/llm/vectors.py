@@ -35,8 +35,8 @@ def top_matches(
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id_col`` and ``score`` of each query's ``k`` best vectors other than its own.
 
-    Rows without id or vector, or with a null or non-finite component, take no
-    part, nor do zero vectors unless ``zero_vectors``. Vectors of different
+    Rows without id or vector, or with an empty vector or a null or non-finite
+    component, take no part, nor do zero vectors unless ``zero_vectors``. Vectors of different
     lengths are never compared. Rows that repeat an id count once, by their
     greatest vector.
     """
@@ -44,6 +44,7 @@ def top_matches(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks")
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.where(F.size("vector") > 0)
     rows = rows.where(finite if zero_vectors else finite & F.exists("vector", lambda x: x != 0))
     rows = rows.groupBy("id").agg(F.max("vector").alias("vector"), F.max("asks").alias("asks"))
     rows = rows.withColumn("size", F.size("vector"))

@@ -4,8 +4,10 @@ A word is a run of characters other than space and the control characters
 U+0009 to U+000D. Those are single bytes in UTF-8, so the work is done on the
 column's UTF-8 bytes without building a Python string for any document.
 
-Hashes are 64-bit Rabin-Karp polynomials (modulo 2**64, odd base), mixed once
-more so that all their bits can be used. They are equal in every process.
+Hashes have 64 bits and are equal in every process. Those of windows and of
+ordinary words are Rabin-Karp polynomials (modulo 2**64, odd base), mixed once
+more so that all their bits can be used. Long words can be built so that such
+polynomials agree, so they get a hash that has no such structure.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -23,6 +26,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
 _SPAN = 1 << 19  # bytes hashed at a time
+_LONG_WORD = 24  # bytes
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -115,6 +119,9 @@ def word_hashes(words: Words, lower: bool = False) -> np.ndarray:
         s, e = words.starts[at:end] - origin, words.ends[at:end] - origin
         out[at:end] = (total[e] - total[s]) * down[s]
         at = end
+    for i in np.flatnonzero(words.ends - words.starts > _LONG_WORD):
+        word = words.data[words.starts[i] : words.ends[i]]
+        out[i] = xxh3_64_intdigest((_LOWER[word] if lower else word).tobytes())
     return mix(out)
 
 

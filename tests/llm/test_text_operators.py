@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from strata.llm.packing import pack, pack_documents, step_groups
 from strata.llm.passages import remove_repeats
 from strata.llm.token_files import read_document, read_token_files, write_token_files
 from strata.llm.tokens import TextEncoder
-from strata.llm.words import WORD_PATTERN
+from strata.llm.words import WORD_PATTERN, split_words, word_hashes
 
 SCHEMA = "doc_id long, text string, source string, size string, id int"  # the last two clash with names used inside
 
@@ -154,3 +155,11 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_words():
     texts = ["".join(chosen.choices(parts, k=chosen.randint(0, 9))) for _ in range(3000)]
     for text, ids in zip(texts, own.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_long_words_built_to_share_a_polynomial_hash_differ():
+    # The two words swap their letters along a pattern that makes polynomials modulo a power of two agree.
+    pattern = [bin(i).count("1") % 2 for i in range(1024)]
+    column = pa.array(["".join("ab"[x] for x in pattern), "".join("ba"[x] for x in pattern), "".join("AB"[x] for x in pattern)])
+    hashes = word_hashes(split_words(column), lower=True).tolist()
+    assert hashes[0] != hashes[1] and hashes[0] == hashes[2]
