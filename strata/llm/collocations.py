@@ -15,6 +15,7 @@ Two phrases that share a slot cost needless counting, never a wrong count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +23,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -119,6 +121,15 @@ def _marked(phrases: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
+def _sent(spark: SparkSession, slots: np.ndarray) -> Broadcast:
+    """A table of slots for all tasks, compressed: few slots are taken while a corpus is small."""
+    return spark.sparkContext.broadcast(zlib.compress(slots.tobytes(), 1))
+
+
+def _received(slots: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(slots.value), np.uint8)
+
+
 def _frequent_keys(texts: DataFrame, min_count: int, max_words: int, shards: int) -> DataFrame:
     """``(key, n)`` of every phrase that occurs at least ``min_count`` times, from cyclic scans of the shards.
 
@@ -132,13 +143,14 @@ def _frequent_keys(texts: DataFrame, min_count: int, max_words: int, shards: int
     last_start, scan, scans, complete = 1, 0, [], []
     while scan < last_start + shards - 1:
         scan += 1
-        table = spark.sparkContext.broadcast(since)
+        table = _sent(spark, since)
 
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan, table=table) -> Iterator[pa.RecordBatch]:
+            since = _received(table)
             for language, words, keys in _by_language(batches):
                 if scan <= shards:
                     yield _counts(np.array([language], np.uint64), 0, np.ones(1), np.array([len(words.codes)]))
-                for size, _, key, began in _occurrences(words, keys, table.value, max_words):
+                for size, _, key, began in _occurrences(words, keys, since, max_words):
                     counted = scan < began.astype(np.int64) + shards
                     key, first, n = np.unique(key[counted], return_index=True, return_counts=True)
                     yield _counts(key, size, began[counted][first], n)
@@ -147,11 +159,12 @@ def _frequent_keys(texts: DataFrame, min_count: int, max_words: int, shards: int
         found = shard.mapInArrow(count, COUNTS).groupBy("key", "size", "since").agg(F.sum("n").alias("n"))
         scans = [*scans, stored(found)][-shards:]
         likely |= _marked(scans[-1].where(F.col("n") * shards >= min_count))
-        chosen = spark.sparkContext.broadcast(likely)
+        chosen = _sent(spark, likely)
 
         def choose(batches: Iterator[pa.RecordBatch], chosen=chosen) -> Iterator[pa.RecordBatch]:
+            likely = _received(chosen) > 0
             for batch in batches:
-                yield batch.filter(pa.array(chosen.value[np.asarray(batch.column("key")) & (SLOTS - 1)]))
+                yield batch.filter(pa.array(likely[np.asarray(batch.column("key")) & (SLOTS - 1)]))
 
         counted = reduce(DataFrame.union, scans).where(F.col("since") > scan - shards).mapInArrow(choose, COUNTS)
         frequent = stored(counted.groupBy("key", "size", "since").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
@@ -159,8 +172,8 @@ def _frequent_keys(texts: DataFrame, min_count: int, max_words: int, shards: int
         if new.any():
             since[new] = last_start = scan + 1
         complete.append(frequent.where(F.col("since") == scan - shards + 1).select("key", "n"))
-        table.unpersist()
-        chosen.unpersist()
+        table.destroy()
+        chosen.destroy()
     return reduce(DataFrame.union, complete)
 
 
@@ -169,10 +182,10 @@ def _spelled(texts: DataFrame, keys: DataFrame, max_words: int, shards: int) ->
     spark, found, missing = texts.sparkSession, [], keys.select("key")
     inner = _marked(keys).astype(np.uint8)
     for shard in range(shards):
-        tables = spark.sparkContext.broadcast((inner, _marked(missing)))
+        tables = _sent(spark, inner), _sent(spark, _marked(missing))
 
         def spell(batches: Iterator[pa.RecordBatch], tables=tables) -> Iterator[pa.RecordBatch]:
-            inner, wanted = tables.value
+            inner, wanted = _received(tables[0]), _received(tables[1]) > 0
             for language, words, hashed in _by_language(batches):
                 rows = [(words.lang, language - (language >> 63 << 64), "", 0)]
                 for size, at, key, _ in _occurrences(words, hashed, inner, max_words):
@@ -190,7 +203,8 @@ def _spelled(texts: DataFrame, keys: DataFrame, max_words: int, shards: int) ->
         part = part.mapInArrow(spell, "lang string, key long, phrase string, n_words int").distinct().join(missing, "key")
         found.append(stored(part))
         missing = stored(missing.join(found[-1], "key", "left_anti"))
-        tables.unpersist()
+        for table in tables:
+            table.destroy()
         if missing.isEmpty():
             break
     return reduce(DataFrame.union, found)
