@@ -1,11 +1,12 @@
 """Mixing of document sources to target weights by systematic sampling.
 
 The sources' targets share the corpus by weight, none above a multiple of what
-the source holds. Within a source, every document expects the same number of
-copies. Documents are lined up by size, their expected copies are summed from
-the start of the line plus one random offset, and a document is taken once for
-every whole number that its share of the sum crosses. As the line runs through
-all sizes evenly, the words taken come close to the target.
+the source holds. Within a source, documents are lined up by size, the longest
+first. Their expected copies are summed from the start of the line plus one random
+offset, and a document is taken once for every whole number that its share of the
+sum crosses. A long document is taken whole or not at all, which can miss the
+target by much; so each class of shorter documents expects just as many copies as
+make up for what the longer ones took too much or too little.
 
 The sum is put together from counts per small stretch of the line, so that no
 task sees a whole source.
@@ -13,13 +14,18 @@ task sees a whole source.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.words import WORD_PATTERN
 
 MOST_COPIES = 3
-STRETCHES = 32  # parts of each size class, drawn by document id
+STRETCHES = 32  # parts of each size class, drawn by document id, at least
+ROWS_PER_STRETCH = 1 << 24  # rows of the whole table for which there is one more part
 
 
 def word_count(text: str | Column) -> Column:
@@ -51,6 +57,24 @@ def source_targets(sources: DataFrame, most_copies: int = MOST_COPIES) -> DataFr
     return levels.withColumn("target", target).drop("level").unionByName(none)
 
 
+def class_rates(classes: pd.DataFrame, most_copies: int, seed: int = 0) -> pd.DataFrame:
+    """Add to the size classes of one source the copies that each document expects, and where the class starts in the sum.
+
+    ``classes`` has one row per ``class`` with its ``n`` documents and their ``words``,
+    and the source's ``target`` on every row. ``start`` is the part of the sum after its last whole number.
+    """
+    classes = classes.sort_values("class", ascending=False)
+    left, words_left = float(classes["target"].iloc[0]), int(classes["words"].sum())
+    start, rate, rows = (seed * 0.6180339887 + 0.5) % 1, left / max(words_left, 1), []
+    for n, words in zip(classes["n"].tolist(), classes["words"].tolist()):
+        if words:
+            rate = min(max(left / words_left, 0.0), float(most_copies))
+        rows.append((rate, start))
+        taken, start = divmod(start + n * rate, 1)
+        left, words_left = left - taken * words / n, words_left - words
+    return classes.assign(rate=[r for r, _ in rows], start=[s for _, s in rows])
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", size: Column | None = None,
     most_copies: int = MOST_COPIES, seed: int = 0,
@@ -69,11 +93,12 @@ def mix_sources(
     empty result. Extra columns, whatever their names, stay inside ``doc``.
     """
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
+    parts = max(STRETCHES, math.ceil(docs.count() / ROWS_PER_STRETCH))
     rows = docs.select(
         F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")
     ).withColumns({
         "class": F.floor(16 * F.log2(F.col("size") + F.lit(1.0))).cast("int"),
-        "stretch": F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(STRETCHES)).cast("int"),
+        "stretch": F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)).cast("int"),
     })
     place = ["source", "class", "stretch"]
     stretches = rows.groupBy(place).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
@@ -81,14 +106,19 @@ def mix_sources(
     sources = stretches.groupBy("source").agg(F.sum("words").alias("source_size"))
     sources = sources.join(given, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
     targets = source_targets(sources.fillna(0, "weight"), most_copies).withColumnRenamed("source", "of")
-    line = Window.partitionBy("source").orderBy("class", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    classes = stretches.groupBy("source", "class").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
+    classes = classes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of", "weight")
+    # A source has a few hundred size classes at most, however many documents it holds.
+    rated = classes.groupBy("source").applyInPandas(
+        lambda group: class_rates(group, most_copies, seed), T.StructType([*classes.schema, T.StructField("rate", T.DoubleType()), T.StructField("start", T.DoubleType())])
+    ).select(F.col("source").alias("of"), F.col("class").alias("of_class"), "source_size", "target", "rate", "start")
+    line = Window.partitionBy("source", "class").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     plan = stretches.withColumn("before", F.coalesce(F.sum("n").over(line), F.lit(0)))
-    plan = plan.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        *[F.col(c).alias(f"its_{c}") for c in place], "before", "source_size", "target"
+    plan = plan.join(rated, F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("of_class"))).select(
+        *[F.col(c).alias(f"its_{c}") for c in place], "before", "source_size", "target", "rate", "start"
     )
     placed = rows.join(plan, [F.col(c).eqNullSafe(F.col(f"its_{c}")) for c in place])
     rank = F.row_number().over(Window.partitionBy(place).orderBy("id", "size")) + F.col("before")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 16)) / (1 << 16)
-    copies = F.floor(offset + rank * rate) - F.floor(offset + (rank - 1) * rate)
+    reached = lambda place: F.floor(F.col("start") + place * F.col("rate"))
+    copies = F.least(reached(rank) - reached(rank - 1), F.lit(most_copies))
     return placed.select("doc", "size", "source_size", "target", copies.cast("int").alias("copies"))

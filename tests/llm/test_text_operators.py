@@ -139,6 +139,17 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, mixed.collect()))
 
 
+def test_mix_makes_up_for_documents_that_hold_much_of_their_source(spark):
+    draw = random.Random(4)
+    sizes = [draw.randint(1, 40) for _ in range(900)] + [2500, 1900, 1300, 700]
+    docs = spark.createDataFrame([(i, "ab"[i % 2], n) for i, n in enumerate(sizes)], "doc_id long, source string, size int")
+    for seed in range(3):
+        mixed = mix_sources(docs, ranked_source_weights(docs), size=F.col("size"), seed=seed)
+        taken = F.sum(F.col("size") * F.col("copies")).alias("taken")
+        per = mixed.groupBy("doc.source").agg(taken, F.max("target").alias("target"), F.count("*").alias("n")).collect()
+        assert sum(r.n for r in per) == len(sizes) and all(abs(r.taken - r.target) < 0.01 * r.target for r in per)
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert near_copies(none).count() == remove_repeats(none).count() == pack_documents(none, tokenizer_file(), 0).count() == 0
