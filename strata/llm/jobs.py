@@ -24,6 +24,7 @@ from strata.llm.packing import pack_documents
 from strata.llm.passages import remove_repeats
 from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.secrets import example_findings, find_secrets, fit_secret_forest
+from strata.llm.storage import stored
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.tree_search import exact_top_k
 from strata.llm.whitening import fit_whitening, usable_vectors, whiten
@@ -53,7 +54,7 @@ def ranked_source_weights(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources to target weights takes."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    docs = stored(table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
     mixed = mix_sources(docs, ranked_source_weights(docs), size=F.col("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc.doc_id", "size", "source_size", "target", taken, "doc.source", "copies")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.storage import stored
 from strata.llm.words import WORD_PATTERN
 
 MOST_COPIES = 3
@@ -101,7 +102,7 @@ def mix_sources(
         "stretch": F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)).cast("int"),
     })
     place = ["source", "class", "stretch"]
-    stretches = rows.groupBy(place).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    stretches = stored(rows.groupBy(place).agg(F.count("*").alias("n"), F.sum("size").alias("words")))
     given = weights.select(F.col("source").alias("named"), F.coalesce("weight", F.lit(0)).cast("double").alias("weight"))
     sources = stretches.groupBy("source").agg(F.sum("words").alias("source_size"))
     sources = sources.join(given, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
