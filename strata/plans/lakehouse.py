@@ -19,8 +19,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,8 +158,10 @@ def indicators_to_silver(
 ) -> dict:
     """Clean new bronze rows of an indicator feed and upsert them into silver.
 
-    Each micro-batch is cleaned once and feeds two upserts: the panel on
-    ``(Indicator, Year, Country)`` and the descriptions on ``Indicator``. Both
+    ``transform`` works row by row on the stream itself, so the bronze scan reads
+    only the columns and row groups that it needs. Each cleaned micro-batch feeds
+    two upserts: the panel on ``(Indicator, Year, Country)`` and the descriptions
+    on ``Indicator``. Both
     are merged before either is written, so a batch that one table refuses
     leaves both as they were, and a run that stops between or after the writes
     can be repeated (see :func:`strata.streaming.ingest.merge_batches`). With ``replace_keys`` the batch's rows replace
@@ -169,7 +174,8 @@ def indicators_to_silver(
 
     stream = table_stream(spark, bronze.path, bronze.schema, max_files_per_trigger=max_files_per_trigger)
     targets = [(panel, health.panel_rows), (descriptions, health.indicator_descriptions)]
-    summary = merge_batches(stream, layout.checkpoint("silver", feed), transform, targets, replace_keys, on_write)
+    checkpoint = layout.checkpoint("silver", feed)
+    summary = merge_batches(transform(stream), checkpoint, lambda rows: rows, targets, replace_keys, on_write)
     for spec in (panel, descriptions):
         create_if_absent(spark, spec)
         register_table(spark, layout.database, spec)
@@ -207,6 +213,13 @@ def silver_to_gold(spark: SparkSession, layout: Layout, replace_keys: bool = Fal
     return read_table(spark, all_spec)
 
 
+def _together(spark: SparkSession, *loads: Callable[[], object]) -> list:
+    """Run loads of different tables at the same time and wait for all of them; then raise the first failure, if any."""
+    with ThreadPoolExecutor(len(loads)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(load)) for load in loads]
+    return [load.result() for load in running]
+
+
 def refresh_all(
     spark: SparkSession,
     layout: Layout,
@@ -217,22 +230,27 @@ def refresh_all(
     """Take all three feeds from landing through bronze and silver to both gold tables.
 
     ``landing`` maps each feed to a function that opens its landing stream.
-    Stages run in order and each raises on failure, so gold starts only after
-    every silver load succeeded. A finished gold stage records which silver
+    Layers are loaded in order and each raises on failure, so gold starts only after
+    every silver load succeeded. Within a layer, feeds that write different tables
+    load at the same time. A finished gold stage records which silver
     batches it was built from. Gold is left as it is only while that is still
     the last batch of every feed: a rerun without new landing rows changes
     nothing, and a rerun after a failed gold stage builds it. With ``replace_keys``
     the silver and joined gold tables replace every key that new rows carry, so
     repeated keys never fail a run.
     """
-    schemas = {}
-    for feed in FEEDS:
+
+    def to_bronze(feed: str) -> T.StructType:
         stream = landing[feed](spark)
         landing_to_bronze(spark, layout, feed, stream, run_date)
-        schemas[feed] = layout.bronze(feed, normalize_columns(stream).schema).schema
-    for feed in ("who", "wdi"):
-        indicators_to_silver(spark, layout, feed, schemas[feed], replace_keys=replace_keys)
-    overdoses_to_silver(spark, layout, schemas["overdoses"], replace_keys)
+        return layout.bronze(feed, normalize_columns(stream).schema).schema
+
+    def indicators() -> None:
+        for feed in ("who", "wdi"):
+            indicators_to_silver(spark, layout, feed, schemas[feed], replace_keys=replace_keys)
+
+    schemas = dict(zip(FEEDS, _together(spark, *[partial(to_bronze, feed) for feed in FEEDS])))
+    _together(spark, indicators, lambda: overdoses_to_silver(spark, layout, schemas["overdoses"], replace_keys))
     silver_state = {f"{feed}:{last_applied(spark, layout.checkpoint('silver', feed))}" for feed in FEEDS}
     built_from = layout.path("gold", "built_from")
     try:

@@ -23,6 +23,35 @@ def test_gold_is_built_after_a_failed_gold_stage(spark, scratch, monkeypatch):
     assert refresh_all(spark, layout, openers).count() == 2
 
 
+def test_gold_waits_for_every_feed(spark, scratch, monkeypatch):
+    openers = folder_openers(*_write_landing(f"{scratch.replace('file:', '')}/landing"))
+    layout = Layout(scratch, "t_gold_waits")
+
+    def fail(*_):
+        raise OSError("the deaths can't be read")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(lakehouse, "overdoses_to_silver", fail)
+        with pytest.raises(OSError, match="deaths"):
+            refresh_all(spark, layout, openers)
+    # Feeds load side by side: the indicators are complete, and gold has not begun.
+    assert read_table(spark, layout.health_indicators).count() > 0
+    assert read_table(spark, layout.gold_all_indicators).count() == 0
+    assert refresh_all(spark, layout, openers).count() == 2
+
+
+def test_silver_loads_read_only_the_columns_they_clean(spark, scratch, monkeypatch):
+    layout, seen = Layout(scratch, "t_columns"), []
+    schema = "GHO_CODE string, GHO_DISPLAY string, PUBLISHSTATE_CODE string, YEAR_CODE string, COUNTRY_CODE string, " \
+             "SEX_CODE string, Numeric string, Display_Value string, Comments string"
+    bronze = layout.bronze("who", spark.createDataFrame([], schema).schema)
+    row = ("TST_ONE", "a", "PUBLISHED", "2005", "QAA", None, "1", None, "long remarks")
+    spark.createDataFrame([row], schema).write.parquet(bronze.path)
+    monkeypatch.setattr(lakehouse, "merge_batches", lambda stream, *_: seen.extend(stream.columns) or {})
+    indicators_to_silver(spark, layout, "who", bronze.schema)
+    assert seen == ["Indicator", "Description", "Country", "Year", "Value"]
+
+
 def test_a_refused_batch_changes_neither_table(spark, scratch):
     layout = Layout(scratch, "t_refused")
     schema = "GHO_CODE string, GHO_DISPLAY string, PUBLISHSTATE_CODE string, YEAR_CODE string, COUNTRY_CODE string, " \
