@@ -1,7 +1,8 @@
 """Document quality by attention over passages.
 
-A document is a bag of passages. Each passage is encoded from simple measures of
-its text; gated attention, learned from document labels alone, weighs the
+A document is a bag of passages. Each passage is encoded from measures of its
+text: kinds of characters, how words repeat, and how often which letters follow
+each other, which tells fluent text from letters in disorder. Gated attention, learned from document labels alone, weighs the
 passages, and the weighted sum is scored. So a document with one bad stretch can
 be told from one that is bad throughout, without labelled passages.
 """
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import split_words, text_slices, word_hashes
+from strata.llm.words import Words, mix, split_words, text_slices, word_hashes
 
 PASSAGE_WORDS = 128
 TRAINING_DOCUMENTS = 6000  # labelled documents that a model is fitted on, at most, each with all its passages
@@ -28,7 +29,26 @@ _KINDS[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = 0
 _KINDS[ord("A") : ord("Z") + 1] = 1
 for _kind, _bytes in enumerate([b"0123456789", b" \t", b"\n\r", b".,;:'\"()-?", b"!"], 2):
     _KINDS[list(_bytes)] = _kind
-MEASURES = 8 + 4
+# Pairs of neighbouring letters, whatever their case, fall into classes by a hash; -1 for any other pair of bytes.
+PAIR_CLASSES = 64
+PAIR_WEIGHT = 1 / 8  # of one class beside another measure, so that many weak measures don't drown the few strong ones
+_LETTERS = np.zeros(256, np.int16)
+_LETTERS[ord("a") : ord("z") + 1] = _LETTERS[ord("A") : ord("Z") + 1] = np.arange(1, 27)
+_PAIRS = (mix(np.arange(27 * 27, dtype=np.uint64)) % np.uint64(PAIR_CLASSES)).astype(np.int8).reshape(27, 27)
+_PAIRS[0], _PAIRS[:, 0] = -1, -1
+MEASURES = 8 + 4 + PAIR_CLASSES
+SLICE_BYTES = 2 << 20  # of text measured at a time
+
+
+def _pair_shares(words: Words, starts: np.ndarray) -> np.ndarray:
+    """Share of each class of letter pairs in the passages that begin at ``starts``; short ones lean towards equal shares."""
+    letters = _LETTERS[words.data]
+    pairs = _PAIRS[letters[:-1], letters[1:]]
+    opens = np.zeros(len(pairs) + 1, np.int32)
+    opens[starts] = PAIR_CLASSES
+    place = np.cumsum(opens, dtype=np.int64)[:-1][pairs >= 0] - PAIR_CLASSES + pairs[pairs >= 0]
+    counts = np.bincount(place, minlength=len(starts) * PAIR_CLASSES).reshape(-1, PAIR_CLASSES) + 2
+    return counts / counts.sum(1, keepdims=True)
 
 
 def passage_measures(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +61,7 @@ def passage_measures(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np
     first = words.first[owner] + part * PASSAGE_WORDS
     last = np.minimum(first + PASSAGE_WORDS, words.first[owner + 1])
     out, full = np.zeros((len(owner), MEASURES)), last > first
+    out[:, 12:] = 1 / PAIR_CLASSES
     if not full.any():
         return out, owner
     first, last = first[full], last[full]
@@ -58,6 +79,7 @@ def passage_measures(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np
     rows[:, 9] = np.log1p(n)
     rows[:, 10] = size / n / 10
     rows[:, 11] = 1
+    rows[:, 12:] = _pair_shares(words, lo)
     out[full] = rows
     return out, owner
 
@@ -73,7 +95,7 @@ class AttentionModel:
         draw = np.random.default_rng(seed).normal
         self.mean, self.scale = np.zeros(MEASURES), np.ones(MEASURES)
         self.weights = [
-            draw(0, 0.4, (MEASURES, ENCODED)), np.zeros(ENCODED), draw(0, 0.4, (ENCODED, ATTENTION)),
+            draw(0, 1.4 / MEASURES**0.5, (MEASURES, ENCODED)), np.zeros(ENCODED), draw(0, 0.4, (ENCODED, ATTENTION)),
             draw(0, 0.4, (ENCODED, ATTENTION)), draw(0, 0.4, ATTENTION), draw(0, 0.4, ENCODED), np.zeros(1),
         ]
 
@@ -93,6 +115,7 @@ class AttentionModel:
     def fit(self, measures: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> AttentionModel:
         """Full-batch Adam on the cross-entropy of bag labels; ``owner`` counts up from 0."""
         self.mean, self.scale = measures.mean(0), measures.std(0) + 1e-3
+        self.scale[-PAIR_CLASSES:] /= PAIR_WEIGHT
         x = (measures - self.mean) / self.scale
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
         for epoch in range(1, EPOCHS + 1):
@@ -128,7 +151,7 @@ def fit_quality_model(
 
     def measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 rows, owner = passage_measures(part.column("text"))
                 bags = np.split(rows, np.flatnonzero(np.diff(owner)) + 1)
                 data = pa.array([bag.astype("<f4").tobytes() for bag in bags], pa.binary())
@@ -157,7 +180,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, id_col: str = "doc_id"
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(_scored(model, part, "text"))], ["id", "score"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -170,7 +193,7 @@ def keep_good(docs: DataFrame, model: AttentionModel, threshold: float = 0.3, te
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text_col):
+            for part in text_slices(batch, text_col, SLICE_BYTES):
                 yield part.filter(pa.array(_scored(model, part, text_col) >= threshold))
 
     return docs.mapInArrow(good, docs.schema)

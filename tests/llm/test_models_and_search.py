@@ -37,6 +37,18 @@ def test_one_bad_passage_of_a_long_document_is_learned(spark):
     assert len(scores) == 20 and all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scores)
 
 
+def test_fluent_text_is_told_from_the_same_text_with_its_letters_swapped(spark):
+    draw, letters = np.random.default_rng(5), "abcdefghijklmnopqrstuvwxyz"
+    words = ("the quiet river runs past old stone houses where people of this town have always kept their boats and "
+             "children learn to swim before they can read while others watch from under tall trees near water").split()
+    fluent = lambda: " ".join(draw.choice(words, draw.integers(60, 300)))
+    swapped = lambda: fluent().translate(str.maketrans(letters, "".join(draw.permutation(list(letters)))))
+    docs = spark.createDataFrame([(i, fluent() if i % 2 else swapped()) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    scores = score_quality(docs, fit_quality_model(docs, labels)).where("doc_id >= 400").collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.doc_id % 2) for r in scores]) > 0.97
+
+
 def test_secrets_are_told_from_checksums_and_masked(spark):
     # Credentials below are made up for this test.
     key, digest = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "da39a3ee5e6b4b0d3255bfef95601890afd80709"
