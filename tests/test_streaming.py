@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from strata import jobs
 from strata.plans.lakehouse import Layout, indicators_to_silver, landing_to_bronze
 from strata.sources.files import csv_stream, landing_stream
 from strata.streaming import monitors
@@ -136,3 +137,15 @@ def test_replayed_batch_is_not_applied_twice(spark, scratch):
             os.remove(f"{commits}/{name}")
     stream_upsert(landing_stream(spark, folder, LANDING), checkpoint, lambda b, i: calls.append(i))
     assert calls == [0]
+
+
+def _tables_of_many_files(spark, folder):
+    rows = [(f"f{hour}", dt.datetime(2026, 1, 1, hour, tzinfo=dt.timezone.utc)) for hour in (1, 1, 2, 20)]
+    for name in jobs.LANDING_TABLES.values():
+        spark.createDataFrame(rows, "landing_file string, landed_at timestamp").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_arrivals_of_tables_that_are_folders(spark, scratch):
+    _tables_of_many_files(spark, scratch)
+    found = jobs.arrivals_by_day(spark, scratch).collect()
+    assert sorted((r.feed, r.files, r.rows) for r in found) == [("overdoses", 3, 4), ("wdi", 3, 4), ("who", 3, 4)]
