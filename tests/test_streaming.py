@@ -149,3 +149,10 @@ def test_arrivals_of_tables_that_are_folders(spark, scratch):
     _tables_of_many_files(spark, scratch)
     found = jobs.arrivals_by_day(spark, scratch).collect()
     assert sorted((r.feed, r.files, r.rows) for r in found) == [("overdoses", 3, 4), ("wdi", 3, 4), ("who", 3, 4)]
+
+
+def test_bursts_of_tables_that_are_folders(spark, scratch):
+    _tables_of_many_files(spark, scratch)
+    found = jobs.delivery_bursts(spark, scratch).collect()
+    expected = [(feed, *sizes) for feed in ("overdoses", "wdi", "who") for sizes in ((1, 1), (2, 3))]
+    assert sorted((r.feed, r.files, r.rows) for r in found) == expected
