@@ -5,9 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strata.llm.collocations import collocations
+from strata.llm.collocations import SLOTS, _occurrences, collocations, split_pieces
 from strata.llm.line_copies import PerfectHash, remove_line_copies
 from strata.llm.whitening import fit_whitening, usable_vectors, whiten
 
@@ -58,6 +59,15 @@ def test_collocations_agree_with_counting_everything(docs, rows, shards):
     assert len(expected) > 60 and sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_phrases_count_only_from_when_all_their_words_do():
+    words, keys = split_pieces(pa.array(["a b c"]), "en"), np.array([1, 2, 3], np.uint64)
+    pairs = [key for _, _, key, _ in _occurrences(words, keys, np.ones(SLOTS, np.uint8), 2)][1]
+    since = np.zeros(SLOTS, np.uint8)
+    since[[1, 2, 3]] = 3, 1, 1
+    since[pairs & np.uint64(SLOTS - 1)] = 2  # other phrases took these slots before "a" was active
+    assert [began.tolist() for *_, began in _occurrences(words, keys, since, 3)] == [[1, 1, 1], [3, 1], [3]]
+
+
 def test_shared_lines_stay_in_their_last_document_only(docs, rows):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = {}
