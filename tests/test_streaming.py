@@ -156,3 +156,27 @@ def test_bursts_of_tables_that_are_folders(spark, scratch):
     found = jobs.delivery_bursts(spark, scratch).collect()
     expected = [(feed, *sizes) for feed in ("overdoses", "wdi", "who") for sizes in ((1, 1), (2, 3))]
     assert sorted((r.feed, r.files, r.rows) for r in found) == expected
+
+
+def _panel_file_by_file(spark, scratch, files):
+    from strata.plans.lakehouse import landing_to_silver_by_file
+
+    layout, schema = Layout(scratch, "t_by_file"), "Indicator string, Country string, Year int, Value float"
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    stream = landing_stream(spark, f"{scratch}/landing", layout.health_indicators.schema, max_files_per_trigger=1)
+    checkpoint = layout.checkpoint("silver", "who")
+    summary = landing_to_silver_by_file(spark, stream, checkpoint, lambda batch: batch, layout.health_indicators)
+    return summary["batches"], checkpoint, sorted(r.Value for r in read_table(spark, layout.health_indicators).collect())
+
+
+def test_files_of_one_run_rewrite_the_table_once(spark, scratch):
+    from strata.streaming.ingest import last_applied
+
+    files = [[("A", "X", 2000, v), ("A", "X", 2000, v + 1), ("A", f"Y{v}", 2000, v + 2)] for v in (10.0, 20.0, 30.0)]
+    batches, checkpoint, values = _panel_file_by_file(spark, scratch, files)
+    assert (batches, values) == (3, [12.0, 22.0, 30.0, 31.0, 32.0])
+    assert last_applied(spark, f"{checkpoint}/merged") == 0  # one merge
+    batches, _, values = _panel_file_by_file(spark, scratch, [[("A", "X", 2000, 40.0)]])
+    assert (batches, values) == (1, [12.0, 22.0, 32.0, 40.0])
+    assert _panel_file_by_file(spark, scratch, [])[::2] == (0, values)
