@@ -180,3 +180,8 @@ def test_files_of_one_run_rewrite_the_table_once(spark, scratch):
     batches, _, values = _panel_file_by_file(spark, scratch, [[("A", "X", 2000, 40.0)]])
     assert (batches, values) == (1, [12.0, 22.0, 32.0, 40.0])
     assert _panel_file_by_file(spark, scratch, [])[::2] == (0, values)
+
+
+def test_rows_without_a_whole_key_stay_from_every_file(spark, scratch):
+    files = [[("A", None, 2000, v), ("A", "X", 2000, v + 1)] for v in (10.0, 20.0)]
+    assert _panel_file_by_file(spark, scratch, files)[::2] == (2, [10.0, 20.0, 21.0])
