@@ -185,3 +185,34 @@ def test_files_of_one_run_rewrite_the_table_once(spark, scratch):
 def test_rows_without_a_whole_key_stay_from_every_file(spark, scratch):
     files = [[("A", None, 2000, v), ("A", "X", 2000, v + 1)] for v in (10.0, 20.0)]
     assert _panel_file_by_file(spark, scratch, files)[::2] == (2, [10.0, 20.0, 21.0])
+
+
+def test_files_of_several_folders_follow_each_other_by_time_and_name(spark, scratch):
+    import os
+
+    from strata.plans.lakehouse import landing_folders_to_silver_by_file
+
+    layout, schema = Layout(scratch, "t_folders"), "Indicator string, Country string, Year int, Value float"
+
+    def land(folder, name, time, value):
+        rows = [("A", "X", 2000, value), ("A", "X", 2000, value + 1), ("A", None, 2000, value)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/{name}")
+        (part,) = [f for f in os.listdir(f"{scratch.removeprefix('file:')}/{name}") if f.startswith("part-")]
+        target = f"{scratch.removeprefix('file:')}/landing/{folder}/{name}.parquet"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        os.rename(f"{scratch.removeprefix('file:')}/{name}/{part}", target)
+        os.utime(target, (time, time))
+
+    def load():
+        streams = [landing_stream(spark, f"{scratch}/landing/{i}", layout.health_indicators.schema, max_files_per_trigger=1) for i in (0, 1)]
+        summary = landing_folders_to_silver_by_file(spark, streams, layout.checkpoint("silver", "who"), lambda rows: rows, layout.health_indicators)
+        return summary["batches"], sorted(r.Value for r in read_table(spark, layout.health_indicators).collect())
+
+    land(0, "c", 2000, 10.0)
+    land(0, "a", 3000, 20.0)
+    land(1, "b", 3000, 30.0)  # the last: as late as a, and after it by name
+    land(1, "d", 1000, 40.0)
+    assert load() == (4, [10.0, 20.0, 30.0, 30.0, 31.0, 40.0])
+    assert load() == (0, [10.0, 20.0, 30.0, 30.0, 31.0, 40.0])
+    land(0, "e", 4000, 50.0)
+    assert load() == (1, [10.0, 20.0, 30.0, 40.0, 50.0, 50.0, 51.0])
